@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.components import superpolicies
-from ratecraft.sources.tables import new_output_dir, read_table, utc
+from ratecraft.sources.tables import new_output_dir, read_table
 
 
 def edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +98,11 @@ def fingerprint(links: DataFrame, rows: DataFrame, side: str) -> DataFrame:
     return {k: (None if v is None else float(v)) for k, v in stats.items()}
 
 
-def diff_fingerprint(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
-    """Compare summary fingerprints of superpolicies built from old rows and from all rows."""
-    cutoff = cutoff or utc(2024)
-    rows = edge_rows(spark, data_dir)
-    old_rows = rows.where(F.col("loaded_at") < F.lit(cutoff))
+def fingerprint_diff(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Link each row set, then compare their summary fingerprints without aligning rows."""
+    spark = new_rows.sparkSession
     sides = {}
-    for side, r in (("old", old_rows), ("new", rows)):
+    for side, r in (("old", old_rows), ("new", new_rows)):
         links = superpolicies(r).select("vin_date", "superpolicy_id")
         sides[side] = fingerprint(links, r, side)
     out = []
