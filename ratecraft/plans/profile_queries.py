@@ -166,3 +166,23 @@ def drop_zero_exposure(spark: SparkSession, data_dir: str, coverages=("bi", "pd"
 
 def missing_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_master(spark, data_dir)
+
+
+def sample_rows(rows: DataFrame, key: str, seed: int, n: int | None = None, fraction: float = 0.10) -> DataFrame:
+    """Seeded sample of exactly ``n`` rows (or round(fraction x rows)); every row has the same chance.
+
+    Rows are ranked by a seeded hash of their key with the distributed running
+    count, so the sample size is exact without sorting the table in one task.
+    """
+    from ratecraft.operators.ordering import running_sum
+
+    h = F.xxhash64(F.lit(str(seed)), F.lit(":"), F.col(key).cast("string"))
+    ranked = running_sum(rows.withColumn("_h", h), ["_h", key], None, "_pos", total_out="_n")
+    want = F.least(F.lit(n), F.col("_n")) if n is not None else F.round(F.lit(fraction) * F.col("_n"))
+    return ranked.where(F.col("_pos") <= want).drop("_h", "_pos", "_n")
+
+
+def sample_records(spark: SparkSession, data_dir: str, seed: int = 42, n: int | None = None,
+                   fraction: float = 0.10) -> DataFrame:
+    return sample_rows(current_master(spark, data_dir), "vin_date", seed, n, fraction).select(
+        "vin_date", "policyid", "ee_bi_imps")
