@@ -32,7 +32,8 @@ def _as_text(name: str, dt: T.DataType) -> Column:
     """Value as text with NaN read as NULL, so distinct text values are distinct values."""
     c = F.col(name)
     if _is_float(dt):
-        c = F.when(F.isnan(c), F.lit(None)).otherwise(c)
+        # NaN reads as NULL and -0.0 as 0.0, so equal numbers give equal text.
+        c = F.when(F.isnan(c), F.lit(None)).otherwise(c + F.lit(0.0))
     return c.cast("string")
 
 
