@@ -29,9 +29,7 @@ def test_offset_job_matches_reference_sql(spark, data_root, sf):
 
 
 def test_offset_job_on_odd_rows(spark, data_root):
-    import os
-
-    d = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
+    d = f"{data_root}/odd"
     rows = offset_job(spark, d).collect()
     assert all(r["geo_pop_density_ntile"] is None or 0 <= r["geo_pop_density_ntile"] <= 100 for r in rows)
     keys = [(r["vin_date"], r["BODY_STYLE_SEGMENT_BODY_TYPE"]) for r in rows]
