@@ -131,6 +131,19 @@ def fill_density(with_pct: DataFrame, means: DataFrame, state_col: str = "st_raw
     return out.withColumn("geo_pop_density_ntile", checked.cast("double")).drop("_pct", "_st", "_st_mean")
 
 
+def state_zip_counts(df: DataFrame, state_col: str = "st_raw", zip_col: str = "zip") -> DataFrame:
+    """Records per (state, zip): one small aggregate that feeds both zip weights and state means."""
+    return df.where(F.col(zip_col).isNotNull()).groupBy(F.col(state_col).alias("_st"), F.col(zip_col).alias("zip")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def state_means_from_counts(cells: DataFrame, percentiles: DataFrame) -> DataFrame:
+    """Record-weighted mean percentile per state from (state, zip) counts; NULL states are left out."""
+    p = percentiles.select("zip", F.col("geo_pop_density_ntile").alias("_p"))
+    j = cells.where(F.col("_st").isNotNull()).join(p, "zip")
+    return j.groupBy("_st").agg((F.sum(F.col("n") * F.col("_p")) / F.sum("n")).alias("_st_mean"))
+
+
 def impute_density(df: DataFrame, percentiles: DataFrame, state_col: str = "st_raw", zip_col: str = "zip") -> DataFrame:
     """Attach the zip percentile; fill gaps with the state's rounded mean, then 50."""
     with_pct = attach_percentile(df, percentiles, zip_col)

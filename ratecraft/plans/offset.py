@@ -26,7 +26,8 @@ from ratecraft.operators.impute import (
     impute_odometer,
     impute_state,
     segment_lookup,
-    state_density_means,
+    state_means_from_counts,
+    state_zip_counts,
     zip_table,
 )
 from ratecraft.functions.columns import segment_key
@@ -89,12 +90,16 @@ def value_vehicles(base: DataFrame, lk: Lookups, percentiles: DataFrame | None =
     """
     df = impute_odometer(base, lk.odometer_defaults)
     df = impute_state(df, lk.state_defaults)
-    if percentiles is None:
-        percentiles = density_percentile(zip_table(lk.zip_density), base)
-    with_pct = attach_percentile(df, percentiles)
-    if state_means is None:
-        state_means = state_density_means(with_pct)
-    df = fill_density(with_pct, state_means)
+    if percentiles is None or state_means is None:
+        # One pass over the records gives (state, zip) counts; zip weights and state means both derive from it.
+        # Both derived tables are small (states x zips, zips) and are used twice; keep them.
+        cells = state_zip_counts(df).persist(StorageLevel.MEMORY_AND_DISK)
+        if percentiles is None:
+            percentiles = density_percentile(zip_table(lk.zip_density), cells, weight="n").persist(
+                StorageLevel.MEMORY_AND_DISK)
+        if state_means is None:
+            state_means = state_means_from_counts(cells, percentiles)
+    df = fill_density(attach_percentile(df, percentiles), state_means)
     table = glm.scoring_table(lk.glm_models, lk.glm_terms)
     df = glm.score(df, table, "cef_est_curr_mi_grp_imps", "geo_pop_density_ntile", "CALC_VEH_AGE",
                    "st_raw", "dml_make_raw")

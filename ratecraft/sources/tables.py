@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,15 +72,14 @@ def require_columns(df: DataFrame, cols, what: str = "input") -> None:
 def latest_version(df: DataFrame, key: str = MASTER_KEY, order_col: str = "loaded_at") -> DataFrame:
     """Keep the row with the latest ``order_col`` per ``key``.
 
-    Rows equal in (key, order_col) are copies, so any of them may win. The
-    reduction is a hash aggregate with map-side partial aggregation, so exact
-    repeats collapse before the shuffle and a hot key never lands whole in one
-    task.
+    Rows equal in (key, order_col) are copies, so any of them may win. Written
+    as ``row_number() = 1`` so that Catalyst plans a group limit on both sides
+    of the shuffle (each task keeps one row per key before exchanging, which
+    collapses repeats and defuses hot keys) and prunes the columns a caller
+    does not use.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in [order_col] + [c for c in others if c != order_col]])
-    out = df.groupBy(key).agg(F.max_by(packed, F.col(order_col)).alias("_v"))
-    return out.select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
+    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == F.lit(1)).drop("_rn")
 
 
 def current_master(spark: SparkSession, data_dir: str) -> DataFrame:
