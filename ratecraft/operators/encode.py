@@ -199,12 +199,12 @@ def _num(df_types: dict, c: str) -> Column:
     return x
 
 
-def _rule_features(rule: ColumnRule, types: dict) -> list[Column]:
+def _rule_features(rule: ColumnRule, types: dict) -> list[tuple[str, Column]]:
     c = rule.column
     feats = []
 
-    def feat(name: str, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("feature"), value.cast("double").alias("value"))
+    def feat(name: str, value: Column) -> tuple[str, Column]:
+        return name, value.cast("double")
 
     if rule.kind == "passthrough":
         feats.append(feat(c, _num(types, c)))
@@ -250,12 +250,26 @@ def apply_long(df: DataFrame, spec: EncodingSpec, key: str | None = None) -> Dat
     """(key, feature, value) for every row and every feature of the spec."""
     key = key or spec.key
     types = {f.name: f.dataType for f in df.schema.fields}
-    feats = [s for r in spec.rules if r.column in types for s in _rule_features(r, types)]
+    feats = [_struct(n, v) for r in spec.rules if r.column in types for n, v in _rule_features(r, types)]
     if not feats:
         return df.sparkSession.createDataFrame([], f"{key} string, feature string, value double")
     return df.select(key, F.explode(F.array(*feats)).alias("f")).select(key, "f.feature", "f.value")
 
 
+def _struct(name: str, value: Column) -> Column:
+    return F.struct(F.lit(name).alias("feature"), value.alias("value"))
+
+
+def feature_values(df: DataFrame, spec: EncodingSpec) -> list[Column]:
+    """One value expression per feature, in the spec's sorted feature order (a single narrow projection).
+
+    Features whose source column is absent read 0; NULL values stay NULL.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    made = {n: v for r in spec.rules if r.column in types for n, v in _rule_features(r, types)}
+    return [made.get(n, F.lit(0.0)) for n in spec.feature_names()]
+
+
 def align_long(df: DataFrame, spec: EncodingSpec, key: str | None = None) -> DataFrame:
     """Apply a frozen spec to scoring rows in model feature order.
 
@@ -274,8 +288,8 @@ def align_long(df: DataFrame, spec: EncodingSpec, key: str | None = None) -> Dat
             continue
         for name in ([f"{r.column}__{v}" for v in r.levels] if r.kind.startswith("one_hot") else [r.column]):
             made.add(name)
-        for s in _rule_features(r, types):
-            structs.append(s)
+        for n, v in _rule_features(r, types):
+            structs.append(_struct(n, v))
     missing = [n for n in names if n not in made]
     structs += [F.struct(F.lit(n).alias("feature"), F.lit(0.0).alias("value")) for n in missing]
     pos_map = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(pos[n]))])
