@@ -151,7 +151,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 50, log: bool = True)
     j = lv.join(F.broadcast(rng), ["column", "variant"]).withColumn("bin", b)
     counted = j.groupBy("column", "variant", "bin").agg(
         F.count(F.lit(1)).alias("count"), F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    lower = F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    lower = F.col("lo") + F.col("bin") * ((F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     return counted.select("column", "variant", "bin", lower.alias("lower"), "count")
 
 

@@ -106,3 +106,53 @@ SELECT vin_date, ee_bi_imps, ee_coll_imp_imps FROM {CURRENT_MASTER}
 WHERE NOT (ee_bi_imps IS NOT DISTINCT FROM 0 OR ee_pd_imps IS NOT DISTINCT FROM 0 OR ee_pip_imps IS NOT DISTINCT FROM 0
            OR ee_coll_imp_imps IS NOT DISTINCT FROM 0 OR ee_comp_imps IS NOT DISTINCT FROM 0)
 """
+
+
+def _text(f) -> str:
+    c = f'"{f.name}"'
+    if isinstance(f.dataType, T.DoubleType):
+        return f"CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} + 0.0 END AS VARCHAR)"
+    return f"CAST({c} AS VARCHAR)"
+
+
+_BY_TYPE = (T.StringType, T.BooleanType, T.DateType)
+
+# One row per column: non-null count, distinct non-null values, and whether the column is categorical.
+CLASSIFY_COLUMNS = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS \"column\", count({_clean(f)}) AS non_null, count(DISTINCT {_clean(f)}) AS n_distinct, "
+    + ("true" if isinstance(f.dataType, _BY_TYPE) else
+       f"(count({_clean(f)}) > 0 AND (count(DISTINCT {_clean(f)}) <= 20 "
+       f"OR count(DISTINCT {_clean(f)}) / count({_clean(f)}) <= 0.05))")
+    + " AS categorical FROM policy_vehicles"
+    for f in POLICY_VEHICLES.fields
+)
+
+VALUE_COUNTS = f"""
+WITH cls AS ({CLASSIFY_COLUMNS}),
+lv AS ({" UNION ALL ".join(f"SELECT '{f.name}' AS \"column\", {_text(f)} AS value FROM policy_vehicles" for f in POLICY_VEHICLES.fields)}),
+cnt AS (SELECT "column", value, count(*) AS count FROM lv GROUP BY ALL),
+st AS (SELECT "column", count(value) AS n_distinct, COALESCE(sum(count) FILTER (WHERE value IS NULL), 0) AS missing
+       FROM cnt GROUP BY "column"),
+r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY count DESC, value) AS rank FROM cnt WHERE value IS NOT NULL)
+SELECT r."column", CAST(r.rank AS INTEGER) AS rank, r.value, r.count, st.n_distinct, CAST(st.missing AS BIGINT) AS missing
+FROM r JOIN st ON r."column" = st."column" JOIN cls ON cls."column" = r."column"
+WHERE cls.categorical AND r.rank <= 30
+"""
+
+_NUMERIC_FIELDS = [f for f in POLICY_VEHICLES.fields if isinstance(f.dataType, _NUMERIC)]
+
+HISTOGRAM = f"""
+WITH cls AS ({CLASSIFY_COLUMNS}),
+lv AS ({" UNION ALL ".join(
+    f"SELECT '{f.name}' AS \"column\", 'plain' AS variant, CAST({_clean(f)} AS DOUBLE) AS x FROM policy_vehicles "
+    f"UNION ALL SELECT '{f.name}', 'log', CASE WHEN {_clean(f)} > -1 THEN log10(CAST({_clean(f)} AS DOUBLE) + 1) END "
+    f"FROM policy_vehicles" for f in _NUMERIC_FIELDS)}),
+v AS (SELECT lv.* FROM lv JOIN cls ON cls."column" = lv."column" WHERE NOT cls.categorical AND x IS NOT NULL),
+rng AS (SELECT "column", variant, min(x) AS lo, max(x) AS hi FROM v GROUP BY ALL),
+b AS (
+  SELECT v."column", v.variant, rng.lo, (rng.hi - rng.lo) / 50.0 AS w,
+         CASE WHEN rng.hi = rng.lo THEN 0 ELSE least(CAST(floor((x - rng.lo) / ((rng.hi - rng.lo) / 50.0)) AS INTEGER), 49) END AS bin
+  FROM v JOIN rng ON v."column" = rng."column" AND v.variant = rng.variant
+)
+SELECT "column", variant, bin, lo + bin * w AS lower, count(*) AS count FROM b GROUP BY "column", variant, bin, lo, w
+"""
