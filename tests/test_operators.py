@@ -95,3 +95,19 @@ def test_custom_encoding_maps_levels(spark):
     assert out[("k6", "b")] is None
     assert out[("k3", "other")] == 40.0
     assert EncodingSpec.from_json(spec.to_json()).feature_names() == spec.feature_names()
+
+
+def test_align_fills_absent_features_and_nulls(spark):
+    from ratecraft.operators.encode import align_long
+
+    # Made-up training rows: one number and one category with a null level.
+    train = spark.createDataFrame([("a", 1.0, "x"), ("b", None, None), ("c", 3.0, "y")], "vin_date string, n double, s string")
+    spec = fit(train, "ordinal", "vin_date", [])
+    assert spec.feature_names() == ["n", "s__nan", "s__x", "s__y"]
+    # Scoring rows lack column s entirely and hold a NULL number and an unseen row.
+    score = spark.createDataFrame([("d", None), ("e", 5.0)], "vin_date string, n double")
+    got = {(r.vin_date, r.feature): (r.position, r.value) for r in align_long(score, spec).collect()}
+    assert got[("d", "n")] == (1, -1.0)
+    assert got[("e", "n")] == (1, 5.0)
+    assert got[("d", "s__x")] == (3, 0.0) and got[("e", "s__nan")] == (2, 0.0)
+    assert len(got) == 8
