@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 # Rows per key range that one task sorts for its window.
 TARGET_ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 512
+# Below this many rows one range is cheaper than sampling boundaries.
+MIN_ROWS_TO_SPLIT = 200_000
+MAX_RANGES = 4096
 SAMPLES_PER_RANGE = 64
 
 
@@ -45,7 +47,12 @@ def _range_expr(keys: list[str], dtypes: dict, bounds: list[tuple]) -> Column:
 def with_key_ranges(df: DataFrame, keys: list[str], out: str = "_range", rows: int | None = None) -> DataFrame:
     """Add a key-range index ``out`` such that ranges follow the global (keys) order."""
     n = df.count() if rows is None else rows
-    n_ranges = min(MAX_RANGES, max(1, math.ceil(n / TARGET_ROWS_PER_RANGE)))
+    n_ranges = 1
+    if n >= MIN_ROWS_TO_SPLIT:
+        # Several ranges per core, so that ranges hashed onto the same shuffle partition
+        # still leave every core busy; more ranges as the table grows.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        n_ranges = min(MAX_RANGES, max(4 * cores, math.ceil(n / TARGET_ROWS_PER_RANGE)))
     if n_ranges == 1:
         return df.withColumn(out, F.lit(0))
     want = n_ranges * SAMPLES_PER_RANGE
