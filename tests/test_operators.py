@@ -111,3 +111,22 @@ def test_align_fills_absent_features_and_nulls(spark):
     assert got[("e", "n")] == (1, 5.0)
     assert got[("d", "s__x")] == (3, 0.0) and got[("e", "s__nan")] == (2, 0.0)
     assert len(got) == 8
+
+
+def test_running_sum_across_many_key_ranges(spark, monkeypatch):
+    import ratecraft.operators.ordering as ordering
+
+    monkeypatch.setattr(ordering, "MIN_ROWS_TO_SPLIT", 10)
+    monkeypatch.setattr(ordering, "TARGET_ROWS_PER_RANGE", 50)
+    random.seed(5)
+    # Ties on the first key, NULL first keys and a string second key.
+    rows = [(random.choice([None, 1.0, 2.0, 2.0, 3.5]), f"k{i:04d}", float(random.randint(1, 9))) for i in range(700)]
+    df = spark.createDataFrame(rows, "p double, k string, w double")
+    ranged = ordering.with_key_ranges(df, ["p", "k"])
+    assert ranged.select("_range").distinct().count() > 4
+    got = {r["k"]: r["c"] for r in running_sum(df, ["p", "k"], "w", "c").collect()}
+    acc, want = 0.0, {}
+    for p, k, w in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0.0, r[1])):
+        acc += w
+        want[k] = acc
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
