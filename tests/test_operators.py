@@ -130,3 +130,16 @@ def test_running_sum_across_many_key_ranges(spark, monkeypatch):
         acc += w
         want[k] = acc
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_split_by_draw_shares_and_layout_independence(spark):
+    from ratecraft.plans.listings import split_by_draw
+
+    df = spark.createDataFrame([(i,) for i in range(1, 1001)], "listing_id bigint")
+    first = {r["listing_id"]: r["split"] for r in split_by_draw(df, "listing_id", 7).collect()}
+    again = {r["listing_id"]: r["split"] for r in split_by_draw(df.repartition(5), "listing_id", 7).collect()}
+    assert first == again
+    shares = {s: sum(1 for v in first.values() if v == s) for s in ("train", "validation", "test")}
+    assert shares == {"train": 400, "validation": 300, "test": 300}
+    other = {r["listing_id"]: r["split"] for r in split_by_draw(df, "listing_id", 8).collect()}
+    assert other != first
