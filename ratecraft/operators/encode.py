@@ -19,14 +19,18 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.operators.profile import distinct_profile
+from ratecraft.operators.topk import top_k_per_group
 from ratecraft.sources.tables import is_numeric
 
 MAX_ONE_HOT_LEVELS = 100
+# Largest vocabulary a strategy-driven one-hot or label encoding accepts.
+MAX_VOCABULARY = 100_000
 MAX_LEVEL_VALUES = 7
 NULL_LEVEL = "nan"
 # Name prefixes that suggest a feature leaks the target, in matching order.
@@ -94,11 +98,8 @@ def level_profile(df: DataFrame, cols: list[str]) -> dict[str, dict]:
     return out
 
 
-def _vocabularies(train: DataFrame, cols: list[str], numeric_cols: set[str], remap: set[str],
-                  cap: int | None = MAX_ONE_HOT_LEVELS + 1) -> dict[str, tuple[list, bool, int]]:
-    """{column: (sorted text levels, has_null, n_distinct non-null)} over training rows, in long form."""
-    if not cols:
-        return {}
+def _long_levels(train: DataFrame, cols: list[str], numeric_cols: set[str], remap: set[str]) -> DataFrame:
+    """Distinct (column, value-as-text) pairs of the training rows, in long form."""
     types = {f.name: f.dataType for f in train.schema.fields}
     pieces = []
     for c in cols:
@@ -110,14 +111,35 @@ def _vocabularies(train: DataFrame, cols: list[str], numeric_cols: set[str], rem
             if c in remap:
                 x = F.when(F.rint(x) == F.lit(2.0), F.lit(4.0)).otherwise(x)
         pieces.append(F.struct(F.lit(c).alias("column"), x.cast("string").alias("value")))
-    lv = train.select(F.explode(F.array(*pieces)).alias("p")).select("p.*").distinct()
-    # Per column: its distinct values; with a cap, only enough of them to decide the one-hot guard.
-    vals = F.sort_array(F.collect_set("value"))
-    agg = lv.groupBy("column").agg(
-        F.count("value").alias("n"), F.max(F.col("value").isNull().cast("int")).alias("has_null"),
-        (F.slice(vals, 1, cap) if cap else vals).alias("vals"),
-    )
-    return {r["column"]: (list(r["vals"]), bool(r["has_null"]), int(r["n"])) for r in agg.collect()}
+    return train.select(F.explode(F.array(*pieces)).alias("p")).select("p.*").distinct()
+
+
+def _vocabularies(train: DataFrame, cols: list[str], numeric_cols: set[str], remap: set[str],
+                  cap: int | None = MAX_ONE_HOT_LEVELS + 1) -> dict[str, tuple[list, bool, int]]:
+    """{column: (sorted text levels, has_null, n_distinct non-null)} over training rows.
+
+    Distinct values are counted per column first; the levels themselves are
+    fetched through a bounded top-k per column, so no column's values are ever
+    gathered into one task. With a cap, at most ``cap`` levels are fetched
+    (enough to decide the one-hot width guard); without one, a column above
+    MAX_VOCABULARY levels is refused rather than cut.
+    """
+    if not cols:
+        return {}
+    lv = _long_levels(train, cols, numeric_cols, remap).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = {r["column"]: (int(r["n"]), bool(r["has_null"])) for r in lv.groupBy("column").agg(
+        F.count("value").alias("n"), F.max(F.col("value").isNull().cast("int")).alias("has_null")).collect()}
+    if cap is None:
+        wide = [c for c, (n, _) in stats.items() if n > MAX_VOCABULARY]
+        if wide:
+            raise ValueError(f"columns with more than {MAX_VOCABULARY} levels cannot be encoded level by level: {wide}")
+    k = cap if cap is not None else MAX_VOCABULARY
+    top = top_k_per_group(lv.where(F.col("value").isNotNull()), "column", [F.col("value").asc()], k)
+    vals: dict[str, list] = {}
+    for r in top.collect():
+        vals.setdefault(r["column"], []).append(r["value"])
+    lv.unpersist()
+    return {c: (sorted(vals.get(c, [])), has_null, n) for c, (n, has_null) in stats.items()}
 
 
 def fit(train: DataFrame, name: str, key: str, exclusions: list[str], strategies: dict[str, str] | None = None,
@@ -179,17 +201,10 @@ def fit(train: DataFrame, name: str, key: str, exclusions: list[str], strategies
 
 
 def label_vocabularies(train: DataFrame, cols: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null training values per label-encoded column.
-
-    Label vocabularies are kept in the spec; they are the distinct values of a
-    categorical column and are small by nature (the spec is what a model ships with).
-    """
+    """Sorted distinct non-null training values per label-encoded column (refused above MAX_VOCABULARY)."""
     if not cols:
         return {}
-    pieces = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols]
-    lv = train.select(F.explode(F.array(*pieces)).alias("p")).select("p.*").where(F.col("value").isNotNull()).distinct()
-    agg = lv.groupBy("column").agg(F.sort_array(F.collect_list("value")).alias("vals"))
-    return {r["column"]: list(r["vals"]) for r in agg.collect()}
+    return {c: v[0] for c, v in _vocabularies(train, cols, set(), set(), cap=None).items()}
 
 
 def _num(df_types: dict, c: str) -> Column:
@@ -236,8 +251,9 @@ def _rule_features(rule: ColumnRule, types: dict) -> list[tuple[str, Column]]:
             feats.append(feat(f"{c}__{lvl}", F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))))
     elif rule.kind == "label":
         if rule.levels:
-            idx = F.array_position(F.array(*[F.lit(v) for v in rule.levels]), F.col(c).cast("string"))
-            v = F.when(F.col(c).isNull() | (idx == F.lit(0)), F.lit(-1.0)).otherwise((idx - F.lit(1)).cast("double"))
+            # Hash lookup of each value's index in the sorted vocabulary; NULL or unseen values read -1.
+            index = F.create_map(*[x for i, v in enumerate(rule.levels) for x in (F.lit(v), F.lit(float(i)))])
+            v = F.coalesce(F.try_element_at(index, F.col(c).cast("string")), F.lit(-1.0))
         else:
             v = F.lit(-1.0)
         feats.append(feat(c, v))
