@@ -24,8 +24,13 @@ from ratecraft.sources.tables import ANALYSIS_COVERAGES, COVERAGES
 
 # Group rows per (seed, bucket) that one ranking task handles.
 ROWS_PER_BUCKET = 1_000_000
-# Seeds evaluated per pass; bounds the exploded (seed x group) shuffle.
-SEEDS_PER_BATCH = 50
+# Seeds evaluated per pass: as many as keep one pass near this many (seed x group) rows,
+# which bounds the exploded shuffle on large inputs and runs small inputs in one pass.
+SEED_ROWS_PER_BATCH = 200_000_000
+
+
+def seeds_per_batch(n_groups: int) -> int:
+    return max(1, SEED_ROWS_PER_BATCH // max(n_groups, 1))
 
 
 def coverage_sums(df: DataFrame, coverages=ANALYSIS_COVERAGES) -> list[Column]:
@@ -127,9 +132,10 @@ def fold_objectives(group_totals: DataFrame, assigned: DataFrame, group: str, ov
 
 
 def seed_search(group_totals: DataFrame, group: str, overall: dict, seeds: list[int], k: int = 10,
-                n_groups: int | None = None, batch: int = SEEDS_PER_BATCH) -> DataFrame:
+                n_groups: int | None = None, batch: int | None = None) -> DataFrame:
     """(seed, avg_objective, fold_1_obj..fold_k_obj) for every seed, in batches of seeds."""
     n = group_totals.count() if n_groups is None else n_groups
+    batch = batch or seeds_per_batch(n)
     parts = []
     for i in range(0, len(seeds), batch):
         chunk = seeds[i:i + batch]
