@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.components import superpolicies
-from ratecraft.sources.tables import new_output_dir, read_table
+from ratecraft.sources.tables import new_output_dir, read_table, table_path, work_dir
 
 
 def edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +41,47 @@ class SuperpolicyRun:
     summary: dict = field(default_factory=dict)
 
 
-def run_superpolicy_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> SuperpolicyRun:
-    """Link policies over all master rows; write (vin_date, superpolicy_id); report the summary."""
+# Superpolicy tables written in this session, by input fingerprint: a later job over unchanged
+# input files reads the published table instead of linking again.
+_PUBLISHED: dict[tuple, SuperpolicyRun] = {}
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(path, sorted (file, size, modification time)) of every file under ``path``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (path, tuple(sorted(files)))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def run_superpolicy_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        reuse: bool = True) -> SuperpolicyRun:
+    """Link policies over all master rows; write (vin_date, superpolicy_id); report the summary.
+
+    With ``reuse``, a table this session already wrote from byte-identical input files is returned.
+    """
+    key = (input_fingerprint(spark, table_path(data_dir, "policy_vehicles")), work_dir(spark))
+    if reuse and out_dir is None and key in _PUBLISHED and _exists(spark, _PUBLISHED[key].path):
+        return _PUBLISHED[key]
     out_dir = out_dir or new_output_dir(spark, "superpolicy")
     rows = edge_rows(spark, data_dir)
     path = f"{out_dir}/superpolicies"
     superpolicies(rows).write.mode("overwrite").parquet(path)
     links = spark.read.parquet(path)
     summary = summarize(links, rows).first().asDict()
-    return SuperpolicyRun(path, summary)
+    run = SuperpolicyRun(path, summary)
+    _PUBLISHED[key] = run
+    return run
 
 
 def superpolicy_job(spark: SparkSession, data_dir: str) -> DataFrame:

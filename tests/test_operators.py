@@ -143,3 +143,23 @@ def test_split_by_draw_shares_and_layout_independence(spark):
     assert shares == {"train": 400, "validation": 300, "test": 300}
     other = {r["listing_id"]: r["split"] for r in split_by_draw(df, "listing_id", 8).collect()}
     assert other != first
+
+
+def test_superpolicy_table_is_reused_only_for_identical_input(spark, data_root):
+    import shutil
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from ratecraft.plans.superpolicy import run_superpolicy_job
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    copy = f"{work}/policy_vehicles.parquet"
+    shutil.copy(f"{data_root}/sf0.001/policy_vehicles.parquet", copy)
+    first = run_superpolicy_job(spark, work)
+    assert run_superpolicy_job(spark, work).path == first.path
+    # Rewriting the input (fewer rows) changes its fingerprint, so the links are rebuilt.
+    pq.write_table(pq.read_table(copy).slice(0, 100), copy)
+    second = run_superpolicy_job(spark, work)
+    assert second.path != first.path
+    assert spark.read.parquet(second.path).count() <= 100
