@@ -22,6 +22,7 @@ from ratecraft.operators.impute import (
 from ratecraft.plans.offset import (
     OFFSET_COLUMNS,
     Lookups,
+    offsets,
     master_for_valuation,
     read_quarantine,
     run_offset_job,
@@ -81,7 +82,10 @@ def impute_density_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def glm_score_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation(spark, data_dir).select("vin_date", SEGMENT, "model_key", "Dep_factor", "veh_value_dep")
+    from ratecraft.functions.columns import segment_key
+
+    return offsets(spark, data_dir).select(
+        "vin_date", SEGMENT, segment_key(SEGMENT).alias("model_key"), "Dep_factor", "veh_value_dep")
 
 
 def dep_factor_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +126,7 @@ def anomaly_exclusion(spark: SparkSession, data_dir: str, segment: str = "Basic
 
 def suspicious_records(spark: SparkSession, data_dir: str, age_min: float = 18.0, age_max: float = 24.0,
                        threshold: float = 1.2) -> DataFrame:
-    v = valuation(spark, data_dir).select("vin_date", SEGMENT, "CALC_VEH_AGE", ODO, "Dep_factor")
+    v = offsets(spark, data_dir).select("vin_date", SEGMENT, "CALC_VEH_AGE", ODO, "Dep_factor")
     factor = v.where(F.col("CALC_VEH_AGE").between(age_min, age_max) & (F.col("Dep_factor") > F.lit(threshold)))
     odo = v.where((F.col("CALC_VEH_AGE") >= F.lit(20.0)) & (F.col(ODO) > F.lit(0.0)) & (F.col(ODO) < F.lit(25000.0)))
     cols = ["vin_date", SEGMENT, "rule", "CALC_VEH_AGE", ODO, "Dep_factor"]
@@ -133,7 +137,7 @@ def suspicious_records(spark: SparkSession, data_dir: str, age_min: float = 18.0
 
 def top_records(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k highest factors; a top-k report, so the limit is the feature."""
-    v = valuation(spark, data_dir).where(F.col("Dep_factor").isNotNull())
+    v = offsets(spark, data_dir).where(F.col("Dep_factor").isNotNull())
     order = [F.col("Dep_factor").desc(), F.col("vin_date").asc(), F.col(SEGMENT).asc_nulls_first()]
     top = v.orderBy(*order).limit(k).select("vin_date", SEGMENT, "Dep_factor")
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
@@ -142,7 +146,7 @@ def top_records(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def heatmap_age_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = valuation(spark, data_dir).where(
+    v = offsets(spark, data_dir).where(
         F.col("Dep_factor").isNotNull()
         & F.col("CALC_VEH_AGE").between(0.0, 30.0)
         & F.col(ODO).between(0.0, 250000.0)
@@ -155,7 +159,7 @@ def heatmap_age_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = valuation(spark, data_dir).where(F.col("Dep_factor").isNotNull())
+    v = offsets(spark, data_dir).where(F.col("Dep_factor").isNotNull())
     cohort = F.when(F.col("Dep_factor") > F.lit(1.0), F.lit("above")).otherwise(F.lit("at_or_below"))
     rows = F.count(F.lit(1))
     return v.groupBy(cohort.alias("cohort")).agg(
