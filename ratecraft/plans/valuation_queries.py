@@ -26,7 +26,6 @@ from ratecraft.plans.offset import (
     master_for_valuation,
     read_quarantine,
     run_offset_job,
-    valuation,
     valuation_base,
 )
 from ratecraft.operators.topk import smallest_per_group
