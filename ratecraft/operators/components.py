@@ -71,19 +71,26 @@ def _save(df: DataFrame) -> DataFrame:
     return saved
 
 
-def component_labels(rows: DataFrame, policy: str = "policyid", vin: str = "vin",
-                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(policy, label) for every policy: label = smallest policy id in its component."""
-    policies = rows.select(F.col(policy).alias("p")).where(F.col("p").isNotNull()).distinct()
-    e = _save(policy_edges(rows, policy, vin))
+def star_forest(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Contract edges (hi, lo), hi > lo, until every node but a component's smallest points at that smallest node.
+
+    Nodes without an edge do not appear; the result holds one row (hi, lo) per other node.
+    """
+    e = _save(edges.distinct())
     rounds = 0
-    while True:
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         e = _save(_small_star(_large_star(e)))
+    return e
+
+
+def component_labels(rows: DataFrame, policy: str = "policyid", vin: str = "vin",
+                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(policy, label) for every policy: label = smallest policy id in its component."""
+    policies = rows.select(F.col(policy).alias("p")).where(F.col("p").isNotNull()).distinct()
+    e = star_forest(policy_edges(rows, policy, vin), max_rounds)
     labels = policies.join(e, policies["p"] == e["hi"], "left").select(
         F.col("p").alias(policy), F.coalesce(F.col("lo"), F.col("p")).alias("superpolicy_id")
     )
