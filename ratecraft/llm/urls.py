@@ -53,11 +53,14 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
 
 
 def _grams(address: Column) -> Column:
-    """Character n-grams of an address, digits as 0."""
+    """Character n-grams of an address, digits as 0; an address shorter than n characters is one n-gram."""
     text = F.concat(F.lit("^"), F.regexp_replace(address, "[0-9]+", "0"), F.lit("$"))
-    return F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i, n=n: F.substring(text, i, F.lit(n)))
-        for n in NGRAMS]))
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+
+    return F.flatten(F.array(*[of_length(n) for n in NGRAMS]))
 
 
 def fit_url_model(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel:
