@@ -59,25 +59,28 @@ def _compare(group: pa.Table, key: tuple, width: int, cuts: list[int], limits: l
     unit = _unit(_matrix(group["vector"].combine_chunks(), width))
     grid = np.frombuffer(b"".join(group["grid"].to_pylist()), np.int16).reshape(-1, width).astype(np.float32)
     part = [grid[:, a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-    square = [(p * p).sum(axis=1) for p in part]
-
-    def distance(b: int, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
-        return square[b][rows][:, None] + square[b][cols][None, :] - 2 * (part[b][rows] @ part[b][cols].T)
+    half = [(p * p).sum(axis=1) / 2 for p in part]
 
+    # One product tells all: -1/2 squared distance, and far below any limit if both vectors are visitors.
+    one, away = np.ones(len(ids), np.float32), ~home * np.float32(1 << 12)
+    this = np.column_stack([part[block], -half[block], one, -away])
+    other = np.column_stack([part[block], one, -half[block], away])
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     left, right = np.flatnonzero(chunk == ti), np.flatnonzero(chunk == tj)
+    other = np.ascontiguousarray(other[right].T)
     for start in range(0, len(left), 256):
-        rows, cols = left[start : start + 256], right
-        near = distance(block, rows, cols) <= limits[block]
-        near &= home[rows][:, None] | home[cols][None, :]
+        rows, first = left[start : start + 256], start if ti == tj else 0
+        near = this[rows] @ other[:, first:] >= -limits[block] / 2
+        keep = near.any(axis=1)
+        if not keep.any():
+            continue
+        near, rows = near[keep], rows[keep]
+        kept = near.any(axis=0)
+        near, cols = near[:, kept], right[first:][kept]
         if ti == tj:
             near &= rows[:, None] < cols[None, :]
-        if not near.any():
-            continue
-        keep, kept = near.any(axis=1), near.any(axis=0)
-        near, rows, cols = near[np.ix_(keep, kept)], rows[keep], cols[kept]
-        for earlier in range(block):
-            near &= distance(earlier, rows, cols) > limits[earlier]
+        for b in range(block):  # counted where the first close block found it
+            near &= part[b][rows] @ part[b][cols].T - half[b][rows][:, None] - half[b][cols] < -limits[b] / 2
         near &= unit[rows] @ unit[cols].T >= min_cosine
         links[rows] += near @ copies[cols]
         links[cols] += copies[rows] @ near
@@ -88,7 +91,7 @@ def _compare(group: pa.Table, key: tuple, width: int, cuts: list[int], limits: l
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.9,
-                 blocks: int = 4, tile: int = 4096) -> DataFrame:
+                 blocks: int = 4, tile: int = 16_384) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row: links are pairs with cosine >= ``min_cosine``.
 
     Vectors that are null, empty, zero or hold null or non-finite components link with nothing. Equal vectors are
