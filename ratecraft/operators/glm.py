@@ -25,8 +25,9 @@ def model_terms(models: DataFrame, terms: DataFrame) -> DataFrame:
     """Validated long model table: one row per (model_key, term).
 
     Fails when a model has an unknown link or a term names no model. Models
-    without terms give no rows.
+    without terms give no rows, but their links are checked as well.
     """
+    validate_links(models)
     models = nans_to_nulls(models)
     link_used = F.coalesce(F.col("link"), F.lit("log"))
     m = models.select(

@@ -69,7 +69,7 @@ def level_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for c in names:
         if c not in types:
-            rows.append((c, False, None, None, None, None, None, strat.get(c), None, None, None))
+            rows.append((c, False, None, None, None, None, None, None, None, None, None))
             continue
         num = c in prof
         p = prof.get(c, {})

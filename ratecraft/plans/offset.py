@@ -120,24 +120,9 @@ class OffsetRun:
     counts: dict = field(default_factory=dict)
 
 
-INPUT_TABLES = ("policy_vehicles", "vin_segments", "odometer_defaults", "state_defaults", "zip_density",
-                "glm_models", "glm_terms")
-# Offset tables written in this session, by input fingerprint (see run_offset_job).
-_PUBLISHED: dict[tuple, "OffsetRun"] = {}
-
-
 def run_offset_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   threshold: float = QUARANTINE_THRESHOLD, reuse: bool = True) -> OffsetRun:
-    """Write the offset table and the per-segment quarantine folders; report counts.
-
-    With ``reuse``, tables this session already wrote from byte-identical input files are returned.
-    """
-    from ratecraft.plans.superpolicy import _exists, input_fingerprint
-    from ratecraft.sources.tables import table_path, work_dir
-
-    key = (tuple(input_fingerprint(spark, table_path(data_dir, t)) for t in INPUT_TABLES), work_dir(spark), threshold)
-    if reuse and out_dir is None and key in _PUBLISHED and _exists(spark, _PUBLISHED[key].offset_path):
-        return _PUBLISHED[key]
+                   threshold: float = QUARANTINE_THRESHOLD) -> OffsetRun:
+    """Write the offset table and the per-segment quarantine folders; report counts."""
     out_dir = out_dir or new_output_dir(spark, "offset")
     lk = Lookups.read(spark, data_dir)
     master = master_for_valuation(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,13 +149,11 @@ def run_offset_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     counts["sentinel_year_pct"] = (
         100.0 * counts["sentinel_year_rows"] / counts["current_rows"] if counts["current_rows"] else 0.0
     )
-    run = OffsetRun(offset_path, quarantine_path, counts)
-    _PUBLISHED[key] = run
-    return run
+    return OffsetRun(offset_path, quarantine_path, counts)
 
 
 def offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published offset table (written by the offset job, or reused when the inputs are unchanged)."""
+    """The offset table, written by the offset job."""
     return spark.read.parquet(run_offset_job(spark, data_dir).offset_path)
 
 

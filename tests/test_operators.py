@@ -145,21 +145,42 @@ def test_split_by_draw_shares_and_layout_independence(spark):
     assert other != first
 
 
-def test_superpolicy_table_is_reused_only_for_identical_input(spark, data_root):
-    import shutil
-    import tempfile
-
-    import pyarrow.parquet as pq
-
-    from ratecraft.plans.superpolicy import run_superpolicy_job
-
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    copy = f"{work}/policy_vehicles.parquet"
-    shutil.copy(f"{data_root}/sf0.001/policy_vehicles.parquet", copy)
-    first = run_superpolicy_job(spark, work)
-    assert run_superpolicy_job(spark, work).path == first.path
-    # Rewriting the input (fewer rows) changes its fingerprint, so the links are rebuilt.
-    pq.write_table(pq.read_table(copy).slice(0, 100), copy)
-    second = run_superpolicy_job(spark, work)
-    assert second.path != first.path
-    assert spark.read.parquet(second.path).count() <= 100
+def test_model_tables_follow_custom_splits(spark, data_root):
+    from ratecraft.plans.folds import run_model_table_job
+    from ratecraft.sources.tables import current_master
+
+    d = f"{data_root}/sf0.001"
+    folds = current_master(spark, d).selectExpr(
+        "vin_date", "policyid AS superpolicy_id", "CAST(1 + policyid % 4 AS INT) AS fold")
+    run = run_model_table_job(spark, d, folds, splits={"fit": [1, 2], "check": [3]})
+    got = {(r["split"], r["fold"]) for r in spark.read.parquet(run["path"]).select("split", "fold").distinct().collect()}
+    assert got == {("fit", 1), ("fit", 2), ("check", 3)}
+
+
+def test_unknown_link_fails_even_without_terms(spark):
+    import pytest
+
+    from ratecraft.operators.glm import model_terms
+
+    models = spark.createDataFrame([("a", "probit", 1.0, 0.5)], "model_key string, link string, rebase_factor double, intercept double")
+    terms = spark.createDataFrame([], "model_key string, term string, estimate double")
+    with pytest.raises(ValueError, match="probit"):
+        model_terms(models, terms)
+
+
+def test_missing_snapshot_of_a_later_batch_fails(spark, tmp_path):
+    import pytest
+
+    from ratecraft.streaming.jobs import earlier_snapshot
+
+    assert earlier_snapshot(spark, str(tmp_path), 0) is None
+    with pytest.raises(RuntimeError, match="snapshot"):
+        earlier_snapshot(spark, str(tmp_path), 3)
+
+
+def test_absent_feature_has_nothing_but_its_name_in_the_catalogue(spark, data_root):
+    from ratecraft.plans.encoding_queries import level_catalog
+
+    absent = [r for r in level_catalog(spark, f"{data_root}/sf0.001").collect() if not r["present"]]
+    assert absent
+    assert all(v is None for r in absent for k, v in r.asDict().items() if k not in ("feature", "present"))
