@@ -11,6 +11,7 @@ import base64
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from ratecraft.sources.tables import read_table
 # The usual byte-level split: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-KNOWN = 400_000  # stretches whose ids a task remembers
+KNOWN = 1_000_000  # stretches whose ids a task remembers
 
 
 def byte_characters() -> dict[int, str]:
@@ -60,7 +61,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
         self.newline = self._whole("\n")
 
     def _whole(self, text: str) -> np.ndarray:
@@ -75,22 +76,23 @@ class TextEncoder:
             if s not in self.known:
                 for line in s.split("\n"):
                     plain[line] = None
-        plain = [s for s in plain if s not in self.known and s.strip(" ") and not SPACE.search(s, 1)]
+        plain = [s for s in plain if s not in self.known and s.strip(" ") and not SPACE.search(s.removeprefix(" "))]
         for start in range(0, len(plain) if len(self.newline) == 1 else 0, 20_000):
             group = plain[start : start + 20_000]
             ids = self._whole("\n".join(group))
-            self.known.update(zip(group, (x[i > 0 :] for i, x in enumerate(np.split(ids, np.flatnonzero(ids == self.newline)))),
-                                  strict=True))
+            ends = np.append(np.flatnonzero(ids == self.newline), len(ids)) * 4
+            raw, ends = ids.tobytes(), ends.tolist()
+            self.known.update(zip(group, (raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends, strict=False)), strict=True))
         for s in stretches:
             if s not in self.known:
                 lines = s.split("\n")
-                if len(lines) > 1 and all(x in self.known and x[0] != " " for x in lines[1:]) and lines[0] in self.known:
+                if len(lines) > 1 and all(x in self.known and not SPACE.match(x) for x in lines[1:]) and lines[0] in self.known:
                     parts = [self.known[lines[0]]]
                     for x in lines[1:]:
-                        parts += [self.newline, self.known[x]]
-                    self.known[s] = np.concatenate(parts)
+                        parts += [self.newline.tobytes(), self.known[x]]
+                    self.known[s] = b"".join(parts)
                 else:
-                    self.known[s] = self._whole(s)
+                    self.known[s] = self._whole(s).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids of all texts); a null text is empty."""
@@ -109,13 +111,12 @@ class TextEncoder:
         after = [" " + s if u and not o else None for s, u, o in zip(inner, used.tolist(), odd.tolist(), strict=True)]
         starts = [None if w else inner[h] for w, h in zip(whole.tolist(), heads.tolist(), strict=True)]
         self._learn([s for s in after + starts if s is not None])
-        none = np.zeros(0, np.uint32)
-        table = [none if s is None else self.known[s] for s in after + starts]
+        table = [b"" if s is None else self.known[s] for s in after + starts]
         for i in np.flatnonzero(whole):
-            table[len(inner) + i] = self._whole(texts[i].as_py())
+            table[len(inner) + i] = self._whole(texts[i].as_py()).tobytes()
         codes = codes[~np.repeat(whole, counts) | (codes >= len(inner))]
-        sizes = np.array([len(x) for x in table], np.int64)
-        flat, at = np.concatenate([none, *table]), np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        flat, at = np.frombuffer(b"".join(table), np.uint32), np.cumsum(sizes) - sizes
         n = sizes[codes]
         end = np.cumsum(n)
         ids = flat[np.arange(n.sum()) + np.repeat(at[codes] - end + n, n)]
@@ -123,6 +124,12 @@ class TextEncoder:
         return np.append(0, end[closing]), ids
 
 
+@lru_cache(1)
+def encoder_for(spec: str) -> TextEncoder:
+    """The encoder of this Python worker; the tasks it runs one after another share what it has learnt."""
+    return TextEncoder(spec)
+
+
 def token_bytes(spec: str) -> list[bytes]:
     """The bytes of every id."""
     parsed = json.loads(spec)
@@ -153,7 +160,7 @@ def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", offsets: bo
     schema = docs.select(*kept, F.array(F.lit(0)).alias("ids"), *[F.array(F.lit(0)).alias("starts")] * offsets).schema
 
     def run(batches):
-        encoder, sizes = TextEncoder(shared.value), None
+        encoder, sizes = encoder_for(shared.value), None
         for batch in batches:
             for part in pieces(batch, text_col):
                 bounds, ids = encoder.encode(part.column(text_col))

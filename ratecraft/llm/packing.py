@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.llm.arrays import pieces
-from ratecraft.llm.byte_bpe import TextEncoder
+from ratecraft.llm.byte_bpe import encoder_for
 from ratecraft.sources.tables import materialize, read_table
 
 SHARES = 128  # each length is ranked in so many parts, so that one common length is spread out
@@ -138,7 +138,7 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int = 0) ->
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches):
-        encoder = TextEncoder(shared.value)
+        encoder = encoder_for(shared.value)
         for batch in batches:
             for part in pieces(batch, "text"):
                 bounds, ids = encoder.encode(part.column("text"))

@@ -4,7 +4,7 @@ Elements are told apart by their path of tag, class and id names. Paths that occ
 site (they share an occurrence vector) form an equivalence class; classes that span at least half of the site's pages
 and hold several paths are its template. Slots of the template whose text is the same on all pages, or consists of
 links, are boilerplate. Elements whose name says what they are (navigation, footers, forms, adverts, comments ...) are
-boilerplate on every site, and where a page marks its article, the text is taken from there.
+boilerplate on every site, and where a page marks its article, the text is taken from there as it is.
 """
 
 from __future__ import annotations
@@ -115,7 +115,8 @@ def read_page(html: str) -> tuple[dict[int, int], list[tuple[int, bool, int, str
         stack.append((name, path, aside, article or (name in ARTICLE and not aside)))
     end_block()
     marked = any(article and not aside for _, _, aside, _, article in blocks)
-    return counts, [(path, aside or (marked and not article), n, text) for path, aside, n, text, article in blocks]
+    # Path 0 belongs to no template: what an article holds is never boilerplate.
+    return counts, [(0 if marked else path, aside or (marked and not article), n, text) for path, aside, n, text, article in blocks]
 
 
 def _rows(kind: str):

@@ -32,8 +32,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.exists(F.slice("_lines", i + 1, window), lambda x: F.length(F.trim(x)) > 0).alias("filled")))
     windows = base.select("_id", "_text_key", F.inline(hashed)).where("filled").drop("filled")
     place = F.struct("_id", "_text_key", "at")
-    repeated = windows.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    seen = windows.join(repeated.drop("n"), ["k1", "k2"]).select("_id", "_text_key", "at", (place == F.col("first")).alias("keep"))
+    repeated = windows.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    seen = windows.join(repeated.drop("last"), ["k1", "k2"]).select("_id", "_text_key", "at", (place == F.col("first")).alias("keep"))
     found = seen.groupBy("_id", "_text_key").agg(
         F.collect_set(F.when(~F.col("keep"), F.col("at"))).alias("later"),
         F.collect_set(F.when(F.col("keep"), F.col("at"))).alias("firsts")).where(F.size("later") > 0)
