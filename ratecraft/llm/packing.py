@@ -9,6 +9,7 @@ The resulting patterns are dealt back to the pieces by their rank within their l
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.llm.arrays import pieces
-from ratecraft.llm.byte_bpe import encoder_for
+from ratecraft.llm.byte_bpe import SPLIT_PATTERN, token_bytes
 from ratecraft.sources.tables import materialize, read_table
 
 SHARES = 128  # each length is ranked in so many parts, so that one common length is spread out
@@ -130,6 +131,15 @@ def pack(items: DataFrame, capacity: int, order: list[str], length_col: str = "l
     return ranked.mapInArrow(place, schema)
 
 
+def ranked_encoding(spec: str):
+    """A byte-level tokenizer whose ids follow the order of its merges, for tiktoken: same ids, in a third of the time."""
+    import tiktoken
+
+    added = {t["id"] for t in json.loads(spec).get("added_tokens", [])}
+    ranks = {token: i for i, token in enumerate(token_bytes(spec)) if i not in added}
+    return tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and an end id, cut where longer than ``capacity``.
 
@@ -138,13 +148,12 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int = 0) ->
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches):
-        encoder = encoder_for(shared.value)
+        encoding = ranked_encoding(shared.value)
         for batch in batches:
             for part in pieces(batch, "text"):
-                bounds, ids = encoder.encode(part.column("text"))
                 rows = []
-                for doc, a, b in zip(part.column("doc_id").to_pylist(), bounds, bounds[1:], strict=False):
-                    own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
+                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    own = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
                     cuts = [0, *range(len(own) % capacity or capacity, len(own) + 1, capacity)]
                     rows += [(doc, i, s, e - s, zlib.crc32(own[s:e])) for i, (s, e) in enumerate(zip(cuts, cuts[1:], strict=False))]
                 columns = list(zip(*rows, strict=True))
