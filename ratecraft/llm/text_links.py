@@ -1,8 +1,8 @@
 """Near-duplicate documents: a multi-index Hamming join on minhash signatures, confirmed on whole shingle sets.
 
-A document's signature holds 65 minhash symbols of 16 bits. Two documents whose sets are 80 % alike differ in 13
-symbols on average and in more than 25 with a chance of about 1 in 10,000. The signature is cut into 13 chunks of 5
-symbols; by the pigeonhole principle a pair within 25 differing symbols has a chunk with one at most. Enumerating
+A document's signature holds 40 minhash symbols of 16 bits. Two documents whose sets are 80 % alike differ in 8
+symbols on average and in more than 19 with a chance of about 1 in 50,000. The signature is cut into 10 chunks of 4
+symbols; by the pigeonhole principle a pair within 19 differing symbols has a chunk with one at most. Enumerating
 that error (every chunk with one symbol left out is a key) finds all pairs within the distance by equal keys.
 
 Groups of copies are linked without listing their pairs. Documents with equal sets are one node. Within a key every
@@ -24,7 +24,7 @@ from ratecraft.llm.tiles import deal_tiles
 from ratecraft.operators.components import star_forest
 from ratecraft.sources.tables import materialize, read_table
 
-CHUNKS, CHUNK = 13, 5
+CHUNKS, CHUNK = 10, 4
 SYMBOLS = CHUNKS * CHUNK
 BLOCK_DOCS = 2000  # documents whose sets one confirming step holds at a time
 
