@@ -1,8 +1,8 @@
 """Near-duplicate documents: a multi-index Hamming join on minhash signatures, confirmed on whole shingle sets.
 
-A document's signature holds 40 minhash symbols of 16 bits. Two documents whose sets are 80 % alike differ in 8
-symbols on average and in more than 19 with a chance of about 1 in 50,000. The signature is cut into 10 chunks of 4
-symbols; by the pigeonhole principle a pair within 19 differing symbols has a chunk with one at most. Enumerating
+A document's signature holds 65 minhash symbols of 16 bits. Two documents whose sets are 80 % alike differ in 13
+symbols on average and in more than 25 with a chance of about 1 in 10,000. The signature is cut into 13 chunks of 5
+symbols; by the pigeonhole principle a pair within 25 differing symbols has a chunk with one at most. Enumerating
 that error (every chunk with one symbol left out is a key) finds all pairs within the distance by equal keys.
 
 Groups of copies are linked without listing their pairs. Documents with equal sets are one node. Within a key every
@@ -24,7 +24,7 @@ from ratecraft.llm.tiles import deal_tiles
 from ratecraft.operators.components import star_forest
 from ratecraft.sources.tables import materialize, read_table
 
-CHUNKS, CHUNK = 10, 4
+CHUNKS, CHUNK = 13, 5
 SYMBOLS = CHUNKS * CHUNK
 BLOCK_DOCS = 2000  # documents whose sets one confirming step holds at a time
 
@@ -250,8 +250,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), spark, "text_classes")
     blocks = max(1, classes.count() // BLOCK_DOCS)
     keyed = classes.select("rep", "signature").mapInArrow(_keys(kept), "slot int, key bigint, rep bigint")
-    shared = keyed.groupBy("slot", "key").agg(F.min("rep").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = materialize(keyed.join(shared.drop("n"), ["slot", "key"]), spark, "key_members")
+    shared = keyed.groupBy("slot", "key").agg(F.min("rep").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = materialize(keyed.join(shared, ["slot", "key"]), spark, "key_members")
 
     signed = classes.select("rep", "signature")
     pairs = members.where("rep != leader").select("rep", "leader").distinct()
@@ -264,10 +264,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     forest = star_forest(links)
 
     placed = members.join(forest, F.col("rep") == F.col("hi"), "left").select(
-        "slot", "key", "rep", F.coalesce("lo", "rep").alias("comp"))
-    mixed = placed.groupBy("slot", "key").agg(
-        F.min("comp").alias("a"), F.max("comp").alias("b"), F.count(F.lit(1)).alias("size")).where("a < b")
-    rest = placed.join(mixed.select("slot", "key", "size"), ["slot", "key"]).join(signed, "rep")
+        "slot", "key", "size", "rep", F.coalesce("lo", "rep").alias("comp"))
+    mixed = placed.groupBy("slot", "key").agg(F.min("comp").alias("a"), F.max("comp").alias("b")).where("a < b")
+    rest = placed.join(mixed, ["slot", "key"], "left_semi").join(signed, "rep")
     tiles = deal_tiles(rest, ["slot", "key"], F.col("rep"), "size", 2048)
     asks = materialize(tiles.mapInArrow(_across(limit, blocks, kept), ask), spark, "cross_pairs")
     more = _links(docs, asks, words, min_percent, blocks)
