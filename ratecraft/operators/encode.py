@@ -142,6 +142,11 @@ def _vocabularies(train: DataFrame, cols: list[str], numeric_cols: set[str], rem
     return {c: (sorted(vals.get(c, [])), has_null, n) for c, (n, has_null) in stats.items()}
 
 
+def _with_null_level(values: list[str], has_null: bool) -> list[str]:
+    """Sorted one-hot levels; NULL shares its level with the text it is written as."""
+    return sorted({*values, *([NULL_LEVEL] if has_null else [])})
+
+
 def fit(train: DataFrame, name: str, key: str, exclusions: list[str], strategies: dict[str, str] | None = None,
         allow: dict[str, bool] | None = None) -> EncodingSpec:
     """Fit encoding ``name`` (ordinal, binary, actuarial, custom) on the training rows."""
@@ -162,8 +167,7 @@ def fit(train: DataFrame, name: str, key: str, exclusions: list[str], strategies
                 vals, has_null, n = vocab.get(c, ([], False, 0))
                 if n > MAX_ONE_HOT_LEVELS:
                     continue
-                lv = [v for v in vals if v is not None] + ([NULL_LEVEL] if has_null else [])
-                rules.append(ColumnRule(c, "one_hot", sorted(lv)))
+                rules.append(ColumnRule(c, "one_hot", _with_null_level(vals, has_null)))
         return EncodingSpec(name, key, rules)
     if name != "actuarial":
         raise ValueError(f"unknown encoding {name}")
@@ -193,9 +197,8 @@ def fit(train: DataFrame, name: str, key: str, exclusions: list[str], strategies
             rules.append(ColumnRule(c, "map2to4"))
         elif code in ("ohe", "group_ohe", "ohe_map2to4"):
             vals, has_null, _ = vocab.get(c, ([], False, 0))
-            lv = [v for v in vals if v is not None] + ([NULL_LEVEL] if has_null else [])
             kind = "one_hot_map2to4" if code == "ohe_map2to4" else "one_hot"
-            rules.append(ColumnRule(c, kind, sorted(lv), numeric_levels=c in num_set))
+            rules.append(ColumnRule(c, kind, _with_null_level(vals, has_null), numeric_levels=c in num_set))
         # 'drop' and unknown codes: the column is omitted
     return EncodingSpec(name, key, rules)
 
@@ -247,7 +250,7 @@ def _rule_features(rule: ColumnRule, types: dict) -> list[tuple[str, Column]]:
         else:
             text = F.col(c).cast("string")
         for lvl in rule.levels:
-            hit = text.isNull() if lvl == NULL_LEVEL else F.coalesce(text == F.lit(lvl), F.lit(False))
+            hit = F.coalesce(text, F.lit(NULL_LEVEL)) == F.lit(lvl)  # NULL and the text 'nan' are one level
             feats.append(feat(f"{c}__{lvl}", F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))))
     elif rule.kind == "label":
         if rule.levels:

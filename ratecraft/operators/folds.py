@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import ratio_or_zero
-from ratecraft.sources.tables import ANALYSIS_COVERAGES, COVERAGES
+from ratecraft.sources.tables import ANALYSIS_COVERAGES, COVERAGES, materialize
 
 # Group rows per (seed, bucket) that one ranking task handles.
 ROWS_PER_BUCKET = 1_000_000
@@ -108,10 +108,12 @@ def overall_stats(records: DataFrame, coverages=ANALYSIS_COVERAGES) -> dict[str,
 
 
 def fold_objectives(group_totals: DataFrame, assigned: DataFrame, group: str, overall: dict, k: int,
-                    by: list[str] | None = None, coverages=ANALYSIS_COVERAGES) -> DataFrame:
+                    by: list[str] | None = None, coverages=ANALYSIS_COVERAGES,
+                    scored: DataFrame | None = None) -> DataFrame:
     """Per (by..., fold) objective: sum over coverages of weight x |fold PP - overall PP|.
 
     Empty folds count with PP 0. ``overall`` comes from :func:`overall_stats`.
+    ``scored`` lists the (by...) rows when the caller knows them, which saves a pass.
     """
     by = by or []
     # The assignment may already carry the group sums (seed search); otherwise join them.
@@ -120,7 +122,9 @@ def fold_objectives(group_totals: DataFrame, assigned: DataFrame, group: str, ov
         F.sum(F.col(f"{m}_{c}")).alias(f"{m}_{c}") for c in coverages for m in ("ee", "inc")
     ])
     folds = F.explode(F.sequence(F.lit(1), F.lit(k))).alias("fold")
-    spine = (assigned.select(*by).distinct() if by else assigned.sparkSession.range(1)).select(*by, folds)
+    if scored is None:
+        scored = assigned.select(*by).distinct() if by else assigned.sparkSession.range(1)
+    spine = scored.select(*by, folds)
     full = spine.join(sums, by + ["fold"], "left")
     terms = [
         F.lit(overall[c][1]) * F.abs(ratio_or_zero(F.coalesce(F.col(f"inc_{c}"), F.lit(0.0)),
@@ -133,7 +137,12 @@ def fold_objectives(group_totals: DataFrame, assigned: DataFrame, group: str, ov
 
 def seed_search(group_totals: DataFrame, group: str, overall: dict, seeds: list[int], k: int = 10,
                 n_groups: int | None = None, batch: int | None = None) -> DataFrame:
-    """(seed, avg_objective, fold_1_obj..fold_k_obj) for every seed, in batches of seeds."""
+    """(seed, avg_objective, fold_1_obj..fold_k_obj) for every seed, in batches of seeds.
+
+    Each batch's scores are written before the next batch starts, so only one
+    batch's (seed x group) rows exist at a time.
+    """
+    spark = group_totals.sparkSession
     n = group_totals.count() if n_groups is None else n_groups
     batch = batch or seeds_per_batch(n)
     parts = []
@@ -141,7 +150,9 @@ def seed_search(group_totals: DataFrame, group: str, overall: dict, seeds: list[
         chunk = seeds[i:i + batch]
         pos = seeded_positions(group_totals, group, chunk, n)
         assigned = pos.withColumn("fold", fold_of_position(F.col("pos"), n, k))
-        parts.append(fold_objectives(group_totals, assigned, group, overall, k, by=["seed"]))
+        scored = spark.createDataFrame([(s,) for s in chunk], "seed int")
+        part = fold_objectives(group_totals, assigned, group, overall, k, by=["seed"], scored=scored)
+        parts.append(materialize(part, spark, "seed_scores"))
     per_fold = reduce(lambda a, b: a.unionByName(b), parts)
     wide = per_fold.groupBy("seed").pivot("fold", list(range(1, k + 1))).agg(F.first("objective"))
     fold_cols = [F.coalesce(F.col(str(i)), F.lit(0.0)) for i in range(1, k + 1)]

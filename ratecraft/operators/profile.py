@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ratecraft.operators.ordering import running_sum
 from ratecraft.operators.topk import top_k_per_group
-from ratecraft.sources.tables import is_numeric
+from ratecraft.sources.tables import is_numeric, materialize
 
 
 def _is_float(dt: T.DataType) -> bool:
@@ -158,28 +158,30 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 50, log: bool = True)
 def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per group.
 
-    Values are ranked with a distributed running count over (group, value);
-    only the two order statistics around each requested rank are kept.
+    Rows are counted per (group, value) first, so a value that most rows share
+    is one row of what follows: a distributed running sum of the counts gives
+    the ranks each value takes, and only the values at the two ranks around
+    each requested one are kept.
     """
     v = long_df.select(group, value).where(F.col(value).isNotNull())
-    counts = v.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_sum(v, [group, value], None, "_pos1")
-    # First global position of each group = 1 + rows of all earlier groups.
+    tallied = materialize(v.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")), long_df.sparkSession, "value_tallies")
+    counts = tallied.groupBy(group).agg(F.sum("_c").alias("_n"))
+    ranked = running_sum(tallied, [group, value], "_c", "_end")
+    # Rows of all earlier groups; there is one row per group here.
     w = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(group, "_n", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
-    ranked = ranked.join(F.broadcast(starts), group).withColumn("_i", F.col("_pos1") - F.col("_start") - F.lit(1))
     targets = []
     for p in probs:
         h = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
         targets.append(F.struct(F.lit(float(p)).alias("p"), F.floor(h).cast("long").alias("lo"), h.alias("h")))
-    need = starts.select(group, "_n", F.explode(F.array(*targets)).alias("t")).select(group, "t.p", "t.lo", "t.h")
-    pick = ranked.select(group, "_i", value).join(
-        need.select(group, "p", "lo", "h"),
-        (ranked[group] == need[group]) & ((ranked["_i"] == need["lo"]) | (ranked["_i"] == need["lo"] + F.lit(1))),
-    ).drop(need[group])
+    need = starts.select(group, "_start", F.explode(F.array(*targets)).alias("t")).select(group, "_start", "t.p", "t.lo", "t.h")
+    after = F.col("_end") - F.col("_start")  # the value takes the ranks from after - _c to after - 1
+    at_lo = (F.col("lo") >= after - F.col("_c")) & (F.col("lo") < after)
+    at_next = (F.col("lo") + F.lit(1) >= after - F.col("_c")) & (F.col("lo") + F.lit(1) < after)
+    pick = ranked.join(F.broadcast(need), group).where(at_lo | at_next)
     out = pick.groupBy(group, "p").agg(
-        F.max(F.when(F.col("_i") == F.col("lo"), F.col(value))).alias("a"),
-        F.max(F.when(F.col("_i") == F.col("lo") + F.lit(1), F.col(value))).alias("b"),
+        F.max(F.when(at_lo, F.col(value))).alias("a"),
+        F.max(F.when(at_next, F.col(value))).alias("b"),
         F.first("lo").alias("lo"), F.first("h").alias("h"),
     )
     frac = F.col("h") - F.col("lo").cast("double")
