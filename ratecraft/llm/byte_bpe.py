@@ -25,7 +25,7 @@ from ratecraft.sources.tables import read_table
 # The usual byte-level split: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-KNOWN = 1_000_000  # stretches whose ids a task remembers
+KNOWN = 250_000  # stretches whose ids a task remembers
 
 
 def byte_characters() -> dict[int, str]:
@@ -65,7 +65,7 @@ class TextEncoder:
         self.newline = self._whole("\n")
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, stretches: list[str]) -> None:
         """Encode new stretches; those without inner white space go through the library many at a time."""
@@ -162,7 +162,7 @@ def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", offsets: bo
     def run(batches):
         encoder, sizes = encoder_for(shared.value), None
         for batch in batches:
-            for part in pieces(batch, text_col):
+            for part in pieces(batch, text_col, 4 << 20):
                 bounds, ids = encoder.encode(part.column(text_col))
                 ends = pa.array(bounds, pa.int32())
                 out = [part.column(c) for c in kept] + [pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32)))]
