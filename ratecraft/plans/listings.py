@@ -65,28 +65,20 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Seeded 40/30/30 train/validation/test split of the listings.
-
-    Each listing's draw u in 0.01..1.00 comes from its place in the order of a
-    seeded hash of its id: positions are spread evenly over the hundred values,
-    so the shares hold exactly on any table size, and the same seed gives the
-    same split on any cluster layout.
-    """
+    """Seeded 40/30/30 train/validation/test split of the listings; see :func:`split_by_draw`."""
     return split_by_draw(read_table(spark, data_dir, "listings").select("listing_id"), "listing_id", seed)
 
 
 def split_by_draw(rows: DataFrame, key: str, seed: int,
-                  splits: tuple = (("train", 0.40), ("validation", 0.70), ("test", 1.0))) -> DataFrame:
-    from ratecraft.operators.ordering import running_sum
-
-    h = F.xxhash64(F.lit(str(seed)), F.lit(":"), F.col(key).cast("string"))
-    ranked = running_sum(rows.withColumn("_h", h), ["_h", key], None, "_pos", total_out="_n")
-    u = (F.floor((F.col("_pos") - F.lit(1)) * F.lit(100) / F.col("_n")) + F.lit(1)) / F.lit(100.0)
-    expr = None
-    for name, upper in splits:
-        cond = u <= F.lit(upper)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return ranked.select(key, expr.alias("split"))
+                  splits: tuple = (("train", 40), ("validation", 70), ("test", 100))) -> DataFrame:
+    """Give each key a draw from 1 to 100 and the first split whose upper bound holds it.
+
+    The draw is a hash of seed and key alone, so a row keeps its split whatever
+    happens to the others, and the split needs no shuffle.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(str(seed)), F.lit(":"), F.col(key).cast("string")), F.lit(100)) + F.lit(1)
+    names = [F.when(draw <= F.lit(upper), F.lit(name)) for name, upper in splits]
+    return rows.select(key, F.coalesce(*names).alias("split"))
 
 
 def scored_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import ratio_or_null
 from ratecraft.operators import profile as pr
-from ratecraft.sources.tables import COVERAGES, current_master, read_master, read_table
+from ratecraft.sources.tables import COVERAGES, current_master, new_output_dir, read_table
 
 TARGET_CAP = 100_000.0
 
@@ -157,17 +157,16 @@ def pick_column(spark: SparkSession, data_dir: str, candidates: tuple[str, ...]
     return spark.createDataFrame(rows, "column string, nulls bigint, n_distinct bigint, chosen boolean")
 
 
-def drop_zero_exposure(spark: SparkSession, data_dir: str, coverages=("bi", "pd", "pip", "coll", "comp")) -> DataFrame:
+def drop_zero_exposure(spark: SparkSession, data_dir: str, coverages=("bi", "pd", "pip", "coll", "comp"),
+                       report_dir: str | None = None) -> DataFrame:
+    """Current records without a zero exposure on any listed coverage; the dropped count and percent go to ``report_dir``."""
     from ratecraft.operators.clean import drop_zero_exposure as drop
 
     kept, report = drop(current_master(spark, data_dir), [COVERAGES[c][0] for c in coverages])
+    spark.createDataFrame([report]).write.parquet(report_dir or new_output_dir(spark, "zero_exposure_report"))
     return kept.select("vin_date", "ee_bi_imps", "ee_coll_imp_imps")
 
 
-def missing_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_master(spark, data_dir)
-
-
 def sample_rows(rows: DataFrame, key: str, seed: int, n: int | None = None, fraction: float = 0.10) -> DataFrame:
     """Seeded sample of exactly ``n`` rows (or round(fraction x rows)); every row has the same chance.
 

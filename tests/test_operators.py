@@ -139,8 +139,11 @@ def test_split_by_draw_shares_and_layout_independence(spark):
     first = {r["listing_id"]: r["split"] for r in split_by_draw(df, "listing_id", 7).collect()}
     again = {r["listing_id"]: r["split"] for r in split_by_draw(df.repartition(5), "listing_id", 7).collect()}
     assert first == again
-    shares = {s: sum(1 for v in first.values() if v == s) for s in ("train", "validation", "test")}
-    assert shares == {"train": 400, "validation": 300, "test": 300}
+    # Shares may differ from 40/30/30 by the spread of independent draws.
+    for name, share in (("train", 0.4), ("validation", 0.3), ("test", 0.3)):
+        assert abs(sum(v == name for v in first.values()) / 1000 - share) <= 2.5 / 1000**0.5
+    fewer = split_by_draw(df.where("listing_id % 5 > 0"), "listing_id", 7).collect()
+    assert len(fewer) == 800 and all(first[r["listing_id"]] == r["split"] for r in fewer)
     other = {r["listing_id"]: r["split"] for r in split_by_draw(df, "listing_id", 8).collect()}
     assert other != first
 
