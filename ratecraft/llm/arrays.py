@@ -64,7 +64,8 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
     Returns (offsets of each text's words, code of each word, distinct words); a null text has no words.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    # Lower-cased before the cast: Arrow gives wrong characters for a slice that was cast first.
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string()))
     flat = lists.flatten()
     owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     real = pc.greater(pc.binary_length(flat), 0)

@@ -254,8 +254,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = materialize(keyed.join(shared, ["slot", "key"]), spark, "key_members")
 
     signed = classes.select("rep", "signature")
-    pairs = members.where("rep != leader").select("rep", "leader").distinct()
-    pairs = pairs.join(signed.withColumnRenamed("signature", "sa"), "rep").join(
+    # A document has few keys (one per slot); its signature is joined once to all of them.
+    pairs = members.where("rep != leader").groupBy("rep").agg(F.collect_set("leader").alias("leaders"))
+    pairs = pairs.join(signed.withColumnRenamed("signature", "sa"), "rep").withColumn("leader", F.explode("leaders")).join(
         signed.select(F.col("rep").alias("leader"), F.col("signature").alias("sb")), "leader")
     ask = "block int, doc bigint, partners binary"
     asks = materialize(pairs.select("rep", "leader", "sa", "sb").mapInArrow(_near_leader(limit, blocks), ask),
@@ -266,7 +267,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = members.join(forest, F.col("rep") == F.col("hi"), "left").select(
         "slot", "key", "size", "rep", F.coalesce("lo", "rep").alias("comp"))
     mixed = placed.groupBy("slot", "key").agg(F.min("comp").alias("a"), F.max("comp").alias("b")).where("a < b")
-    rest = placed.join(mixed, ["slot", "key"], "left_semi").join(signed, "rep")
+    rest = placed.join(mixed, ["slot", "key"], "left_semi").groupBy("rep", "comp").agg(
+        F.collect_list(F.struct("slot", "key", "size")).alias("keys"))
+    rest = rest.join(signed, "rep").select("rep", "comp", "signature", F.inline("keys"))
     tiles = deal_tiles(rest, ["slot", "key"], F.col("rep"), "size", 2048)
     asks = materialize(tiles.mapInArrow(_across(limit, blocks, kept), ask), spark, "cross_pairs")
     more = _links(docs, asks, words, min_percent, blocks)

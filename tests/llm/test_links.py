@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from ratecraft.llm.arrays import merge_roots
+from ratecraft.llm.arrays import merge_roots, pieces, split_words
 from ratecraft.llm.text_links import link_documents
 from ratecraft.llm.vector_links import link_vectors
 
@@ -48,3 +49,15 @@ def test_document_links_equal_brute_force(spark):
             merge_roots(root, i, np.array(linked))
     assert [got[i]["component_id"] for i in range(len(texts))] == root.tolist()
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
+
+
+def test_words_of_a_batch_cut_into_pieces():
+    texts = ["The first Text", None, "", "Zweiter  TEXT, länger", "x", "É É last\tone"] * 3
+    batch = pa.record_batch({"text": pa.array(texts)})
+    found = []
+    for part in pieces(batch, "text", most_bytes=16):
+        offsets, codes, words = split_words(part.column("text"))
+        words = words.to_pylist()
+        found += [[words[c] for c in codes[a:b]] for a, b in zip(offsets, offsets[1:], strict=False)]
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    assert found == [(t or "").translate(lower).split() for t in texts]
