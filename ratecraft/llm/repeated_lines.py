@@ -20,39 +20,41 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A text with fewer lines than a window is one window. Windows of blank lines alone don't count. The first
     occurrence is that with the smallest (id, position). A text of which nothing is left becomes empty; a null text
-    stays null. Rows equal in id and text count as one document and keep the same lines.
+    stays null. Rows equal in id and text count as one document and keep the same lines. Other columns are passed on,
+    but for n_lines and n_removed, which are replaced.
     """
-    lines = F.split(F.col(text_col), "\n", -1)
-    base = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text_key"), lines.alias("_lines")).where(
-        F.col(text_col).isNotNull())
-    last = F.greatest(F.size("_lines") - window, F.lit(0))
-    hashed = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("_lines", i + 1, window)).alias("k1"),
-        F.xxhash64(F.slice("_lines", i + 1, window), F.lit(1)).alias("k2"),
-        F.exists(F.slice("_lines", i + 1, window), lambda x: F.length(F.trim(x)) > 0).alias("filled")))
-    windows = base.select("_id", "_text_key", F.inline(hashed)).where("filled").drop("filled")
-    place = F.struct("_id", "_text_key", "at")
+    lines = F.split("text", "\n", -1)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"),
+                       F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    base = rows.where("text IS NOT NULL").select("id", "text_key", lines.alias("lines"))
+    last = F.greatest(F.size("lines") - window, F.lit(0))
+
+    def hashed(i):
+        own = F.slice("lines", i + 1, window)
+        # The constant comes first: a hash is carried from value to value, so one that only ends otherwise is no second key.
+        return F.struct(i.alias("at"), F.xxhash64(own).alias("k1"), F.xxhash64(F.lit(1), own).alias("k2"),
+                        F.exists(own, lambda x: F.length(F.trim(x)) > 0).alias("filled"))
+
+    windows = base.select("id", "text_key", F.inline(F.transform(F.sequence(F.lit(0), last), hashed))).where("filled").drop("filled")
+    place = F.struct("id", "text_key", "at")
     repeated = windows.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    seen = windows.join(repeated.drop("last"), ["k1", "k2"]).select("_id", "_text_key", "at", (place == F.col("first")).alias("keep"))
-    found = seen.groupBy("_id", "_text_key").agg(
+    seen = windows.join(repeated.drop("last"), ["k1", "k2"]).select("id", "text_key", "at", (place == F.col("first")).alias("keep"))
+    found = seen.groupBy(F.col("id").alias("own"), F.col("text_key").alias("own_key")).agg(
         F.collect_set(F.when(~F.col("keep"), F.col("at"))).alias("later"),
         F.collect_set(F.when(F.col("keep"), F.col("at"))).alias("firsts")).where(F.size("later") > 0)
 
     def covered(starts: str):
         return F.flatten(F.transform(starts, lambda i: F.sequence(i, i + window - 1)))
 
-    rows = docs.withColumn("_text_key", F.xxhash64(text_col)).join(
-        found.withColumnRenamed("_id", "_own").withColumnRenamed("_text_key", "_own_key"),
-        F.col(id_col).eqNullSafe(F.col("_own")) & (F.col("_text_key") == F.col("_own_key")), "left")
+    rows = rows.join(found, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_key") == F.col("own_key")), "left")
     every = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.array_except(every, F.array_except(covered("later"), covered("firsts")))
     cut = F.col("later").isNotNull()
-    rows = rows.withColumn("_kept", F.when(cut, kept))
-    text = F.when(cut, F.array_join(F.transform("_kept", lambda i: F.get(lines, i)), "\n")).otherwise(F.col(text_col))
-    n = F.when(F.col(text_col).isNotNull(), F.size(lines)).otherwise(0)
+    rows = rows.withColumn("kept", F.when(cut, F.array_except(every, F.array_except(covered("later"), covered("firsts")))))
+    text = F.when(cut, F.array_join(F.transform("kept", lambda i: F.get(lines, i)), "\n")).otherwise(F.col("text"))
+    n = F.when(F.col("text").isNotNull(), F.size(lines)).otherwise(0)
     return rows.select(
-        *[text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
-        n.alias("n_lines"), F.when(cut, n - F.size("_kept")).otherwise(0).alias("n_removed"))
+        *[(text if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
+        n.alias("n_lines"), F.when(cut, n - F.size("kept")).otherwise(0).alias("n_removed"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

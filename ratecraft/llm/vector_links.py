@@ -105,7 +105,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         & F.exists(v, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"),
                           F.coalesce(usable, F.lit(False)).alias("usable"))
-    rows = rows.withColumn("k1", F.xxhash64("vector")).withColumn("k2", F.xxhash64("vector", F.lit(1)))
+    rows = rows.withColumn("k1", F.xxhash64("vector")).withColumn("k2", F.xxhash64(F.lit(1), "vector"))
     classes = materialize(
         rows.where("usable").groupBy("k1", "k2").agg(
             F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")),

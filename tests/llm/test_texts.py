@@ -2,6 +2,7 @@ import base64
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,27 @@ def test_repeated_passage_stays_only_where_it_came_first(spark, odd_docs):
     assert got[2] == "" and got[4] is None and got[6] == " \n\t "
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    rnd = random.Random(8)
+    texts = ["\n".join(rnd.choices("abcdef ", k=rnd.randint(1, 9))) for _ in range(150)]
+    first, want = {}, []
+    split = [t.split("\n") for t in texts]
+    windows = [[tuple(x[i : i + 3]) for i in range(max(1, len(x) - 2))] for x in split]
+    times = Counter(w for own in windows for w in own)
+    for i, own in enumerate(windows):
+        for at, w in enumerate(own):
+            first.setdefault(w, (i, at))
+    for i, (lines, own) in enumerate(zip(split, windows, strict=True)):
+        later = {at + k for at, w in enumerate(own) if first[w] != (i, at) and "".join(w).strip() for k in range(3)}
+        kept = {at + k for at, w in enumerate(own) if first[w] == (i, at) and times[w] > 1 for k in range(3)}
+        want.append("\n".join(x for k, x in enumerate(lines) if k not in later - kept))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr(
+        "*", "7 AS later", "8 AS _text_key", "9 AS lines", "10 AS n_lines")
+    got = repeated_lines.remove_repeated_lines(df).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == want and any(r["n_removed"] for r in got)
+    assert {(r["later"], r["_text_key"], r["lines"]) for r in got} == {(7, 8, 9)}
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"en": "the of and with that this have from", "fr": "le la des avec pour dans cette nous", "de": "der und nicht eine auch wird sich mit"}
     rnd = random.Random(2)
