@@ -118,15 +118,21 @@ def _asks(rows: np.ndarray, partners: np.ndarray, blocks: int) -> pa.RecordBatch
                             "partners": pa.array(packed, pa.binary())})
 
 
-def _near_leader(limit: int, blocks: int):
+def _sizes_allow(a: np.ndarray, b: np.ndarray, min_percent: int) -> np.ndarray:
+    """Whether sets of these sizes can be alike enough at all: the smaller one may lie in the other."""
+    return np.minimum(a, b) * 100 >= min_percent * np.maximum(a, b)
+
+
+def _near_leader(limit: int, blocks: int, min_percent: int):
     def run(batches):
         for batch in batches:
             near = (_symbols(batch.column("sa")) != _symbols(batch.column("sb"))).sum(axis=1) <= limit
+            near &= _sizes_allow(batch.column("na").to_numpy(), batch.column("nb").to_numpy(), min_percent)
             yield _asks(batch.column("rep").to_numpy()[near], batch.column("leader").to_numpy()[near], blocks)
     return run
 
 
-def _across(limit: int, blocks: int, kept: list[tuple[int, ...]]):
+def _across(limit: int, blocks: int, min_percent: int, kept: list[tuple[int, ...]]):
     """Pairs of one tile within the distance whose components differ, each only at the first key they share."""
     slots = {k: i for i, k in enumerate(kept)}
 
@@ -139,7 +145,7 @@ def _across(limit: int, blocks: int, kept: list[tuple[int, ...]]):
 
     def run(batches):
         for (slot, _, ti, tj), group in whole_groups(batches, "slot", "key", "ti", "tj"):
-            ids, comp, chunk = (group[c].to_numpy() for c in ("rep", "comp", "chunk"))
+            ids, comp, chunk, size = (group[c].to_numpy() for c in ("rep", "comp", "chunk", "n"))
             symbols = _symbols(group["signature"])
             values, counts = np.unique(comp, return_counts=True)
             lone = comp != values[counts.argmax()]  # a pair across components has one of these
@@ -147,6 +153,7 @@ def _across(limit: int, blocks: int, kept: list[tuple[int, ...]]):
             for start in range(0, len(rows), 128):
                 own = rows[start : start + 128]
                 ok = (comp[own][:, None] != comp) & (~lone | (ids[own][:, None] < ids))
+                ok &= _sizes_allow(size[own][:, None], size, min_percent)
                 if ti != tj:
                     ok &= chunk[own][:, None] != chunk
                 a, b = np.nonzero(ok)
@@ -196,7 +203,7 @@ def _confirm(min_percent: int):
                 n = b - a
                 at = np.arange(n.sum()) + np.repeat(a - np.cumsum(n) + n, n)
                 common = np.bincount(owner[at], minlength=len(ids))
-                asked = np.searchsorted(ids, np.frombuffer(partners, np.int64))
+                asked = np.searchsorted(ids, np.frombuffer(b"".join(partners), np.int64))
                 both = common[asked]
                 linked = asked[both * 100 >= min_percent * (len(shingles) + sizes[asked] - both)]
                 new = np.unique(root[linked])
@@ -223,9 +230,11 @@ def _links(docs: DataFrame, asks: DataFrame, words: int, min_percent: int, block
     wanted = asks.mapInArrow(_ids_of_asks, "doc_id bigint").distinct()
     sets = materialize(docs.join(wanted, "doc_id").mapInArrow(shingle, "block int, doc bigint, shingles binary"),
                        spark, "shingle_sets")
-    asked = asks.join(sets.select("doc", "shingles"), "doc").select(
-        "block", F.lit(1).alias("kind"), "doc", "shingles", "partners")
-    held = sets.select("block", F.lit(0).alias("kind"), "doc", "shingles", F.lit(None).cast("binary").alias("partners"))
+    # As few blocks as memory allows: a document's set is sent to every block that holds a partner.
+    block = (F.col("block") % F.lit(max(1, sets.count() // BLOCK_DOCS))).alias("block")
+    asked = asks.groupBy("doc", block).agg(F.collect_list("partners").alias("partners"))
+    asked = asked.join(sets.select("doc", "shingles"), "doc").select("block", F.lit(1).alias("kind"), "doc", "shingles", "partners")
+    held = sets.select(block, F.lit(0).alias("kind"), "doc", "shingles", F.lit(None).cast("array<binary>").alias("partners"))
     dealt = held.unionByName(asked).repartition("block").sortWithinPartitions("block", "kind")
     return materialize(dealt.mapInArrow(_confirm(min_percent), "hi bigint, lo bigint").where("hi != lo"),
                        spark, "text_links")
@@ -247,19 +256,21 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _sketch(words), "doc_id bigint, k1 bigint, k2 bigint, n_shingles bigint, signature binary"), spark, "sketches")
     classes = materialize(
         rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("k1", "k2").agg(
-            F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), spark, "text_classes")
+            F.min("doc_id").alias("rep"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n")),
+        spark, "text_classes")
     blocks = max(1, classes.count() // BLOCK_DOCS)
     keyed = classes.select("rep", "signature").mapInArrow(_keys(kept), "slot int, key bigint, rep bigint")
     shared = keyed.groupBy("slot", "key").agg(F.min("rep").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(keyed.join(shared, ["slot", "key"]), spark, "key_members")
 
-    signed = classes.select("rep", "signature")
+    signed = classes.select("rep", "signature", "n")
     # A document has few keys (one per slot); its signature is joined once to all of them.
     pairs = members.where("rep != leader").groupBy("rep").agg(F.collect_set("leader").alias("leaders"))
-    pairs = pairs.join(signed.withColumnRenamed("signature", "sa"), "rep").withColumn("leader", F.explode("leaders")).join(
-        signed.select(F.col("rep").alias("leader"), F.col("signature").alias("sb")), "leader")
+    pairs = pairs.join(signed.withColumnsRenamed({"signature": "sa", "n": "na"}), "rep").withColumn(
+        "leader", F.explode("leaders")).join(signed.withColumnsRenamed({"rep": "leader", "signature": "sb", "n": "nb"}), "leader")
     ask = "block int, doc bigint, partners binary"
-    asks = materialize(pairs.select("rep", "leader", "sa", "sb").mapInArrow(_near_leader(limit, blocks), ask),
+    asks = materialize(pairs.select("rep", "leader", "sa", "sb", "na", "nb").mapInArrow(
+        _near_leader(limit, blocks, min_percent), ask),
                        spark, "leader_pairs")
     links = _links(docs, asks, words, min_percent, blocks)
     forest = star_forest(links)
@@ -269,9 +280,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     mixed = placed.groupBy("slot", "key").agg(F.min("comp").alias("a"), F.max("comp").alias("b")).where("a < b")
     rest = placed.join(mixed, ["slot", "key"], "left_semi").groupBy("rep", "comp").agg(
         F.collect_list(F.struct("slot", "key", "size")).alias("keys"))
-    rest = rest.join(signed, "rep").select("rep", "comp", "signature", F.inline("keys"))
+    rest = rest.join(signed, "rep").select("rep", "comp", "signature", "n", F.inline("keys"))
     tiles = deal_tiles(rest, ["slot", "key"], F.col("rep"), "size", 2048)
-    asks = materialize(tiles.mapInArrow(_across(limit, blocks, kept), ask), spark, "cross_pairs")
+    asks = materialize(tiles.mapInArrow(_across(limit, blocks, min_percent, kept), ask), spark, "cross_pairs")
     more = _links(docs, asks, words, min_percent, blocks)
     if not more.isEmpty():
         forest = star_forest(forest.unionByName(more))

@@ -86,8 +86,8 @@ def test_repeated_passages_equal_brute_force(spark):
         for at, w in enumerate(own):
             first.setdefault(w, (i, at))
     for i, (lines, own) in enumerate(zip(split, windows, strict=True)):
-        later = {at + k for at, w in enumerate(own) if first[w] != (i, at) and "".join(w).strip() for k in range(3)}
-        kept = {at + k for at, w in enumerate(own) if first[w] == (i, at) and times[w] > 1 for k in range(3)}
+        later = {at + k for at, w in enumerate(own) if first[w] != (i, at) and "".join(w).strip() for k in range(min(3, len(lines)))}
+        kept = {at + k for at, w in enumerate(own) if first[w] == (i, at) and times[w] > 1 and "".join(w).strip() for k in range(3)}
         want.append("\n".join(x for k, x in enumerate(lines) if k not in later - kept))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr(
         "*", "7 AS later", "8 AS _text_key", "9 AS lines", "10 AS n_lines")
