@@ -59,13 +59,14 @@ def hash_strings(words: pa.Array) -> np.ndarray:
     return mix(total + lengths.astype(np.uint64) * GOLDEN)
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Words of lower-cased texts (A-Z only; split at ASCII white space).
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words of texts, split at ASCII white space; A-Z become lower case unless ``lower`` is off.
 
     Returns (offsets of each text's words, code of each word, distinct words); a null text has no words.
     """
     # Lower-cased before the cast: Arrow gives wrong characters for a slice that was cast first.
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string()))
+    texts = pc.fill_null(texts, "")
+    lists = pc.ascii_split_whitespace((pc.ascii_lower(texts) if lower else texts).cast(pa.large_string()))
     flat = lists.flatten()
     owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     real = pc.greater(pc.binary_length(flat), 0)
