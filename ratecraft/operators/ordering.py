@@ -94,3 +94,17 @@ def running_sum(df: DataFrame, keys: list[str], value: Column | str | None, out:
     if total_out:
         res = res.withColumn(total_out, F.col("_grand"))
     return res.drop("_val", "_range", "_offset", "_range_total", "_grand")
+
+
+def running_sums(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+    """Add, for every column of ``values``, its inclusive running sum in ``keys`` order under the given name.
+
+    ``df`` should be a written table: it is read several times. Keys must be unique.
+    """
+    staged = with_key_ranges(df, keys)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    totals = staged.groupBy("_range").agg(*[F.sum(v).alias(f"_sum_{v}") for v in values])
+    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_sum_{v}").over(before), F.lit(0)).alias(f"_sum_{v}") for v in values])
+    within = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return staged.join(F.broadcast(offsets), "_range").select(
+        *df.columns, *[(F.col(f"_sum_{v}") + F.sum(v).over(within)).alias(name) for v, name in values.items()])

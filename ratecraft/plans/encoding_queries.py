@@ -17,6 +17,13 @@ def exclusions(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted({r[0] for r in read_table(spark, data_dir, "column_exclusions").select("column_name").distinct().collect()})
 
 
+def feature_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    """Numeric and text columns of the master that may be features."""
+    excluded = set(exclusions(spark, data_dir))
+    return [f.name for f in read_table(spark, data_dir, "policy_vehicles").schema.fields
+            if f.name not in excluded and (is_numeric(f.dataType) or isinstance(f.dataType, T.StringType))]
+
+
 def strategies(spark: SparkSession, data_dir: str) -> tuple[dict[str, str], dict[str, bool]]:
     rows = read_table(spark, data_dir, "feature_strategies").collect()
     return ({r["feature"]: r["type_3_strategy_code"] for r in rows}, {r["feature"]: bool(r["in_allowlist"]) for r in rows})

@@ -19,7 +19,7 @@ from ratecraft.operators import evaluate as ev
 from ratecraft.operators import glm
 from ratecraft.operators.clean import complete_flag
 from ratecraft.operators.impute import SEGMENT, density_percentile, zip_table
-from ratecraft.sources.tables import nans_to_nulls, new_output_dir, read_table
+from ratecraft.sources.tables import materialize, nans_to_nulls, new_output_dir, read_table
 
 TITLE_STATES_LATEST_FIRST = [
     "FIFTHPLUS_TITLE_REG_STATE", "FOURTH_TITLE_REG_STATE", "THIRD_TITLE_REG_STATE",
@@ -141,6 +141,92 @@ def glm_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.join(m, "model_key").select("model_key", "term", "estimate", "rebase_factor", "n_obs", "deviance")
 
 
+SMALLEST_FACTOR = 0.0001  # a model may give less, for which the deviance has no use
+
+
+@dataclass
+class RefitRun:
+    report_path: str
+    terms_path: str  # shipped and refitted estimate per term
+
+
+def run_glm_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> RefitRun:
+    """Refit every segment's model on today's listings and compare deviance and factors with the shipped one."""
+    from ratecraft.operators.glm_fit import fit_segments
+
+    out_dir = out_dir or new_output_dir(spark, "glm_refit")
+    rows = materialize(listing_prep(spark, data_dir).dropna(subset=["ODOMETER_BAND", "CALC_VEH_AGE"]).withColumn(
+        "model_key", segment_key(SEGMENT)), spark, "listing_rows")
+    shipped, shipped_terms = read_table(spark, data_dir, "glm_models"), read_table(spark, data_dir, "glm_terms")
+    models, terms = fit_segments(rows, SEGMENT)
+    inputs = ("ODOMETER_BAND", "geo_pop_density_ntile", "CALC_VEH_AGE", "STATE", "MAKE_NORM")
+    scored = glm.score(glm.score(rows, glm.scoring_table(shipped, shipped_terms), *inputs, out="raw"), glm.scoring_table(models, terms), *inputs, out="refit")
+    scored = scored.withColumn("shipped", F.when(F.col("raw") < SMALLEST_FACTOR, F.lit(SMALLEST_FACTOR)).otherwise(F.col("raw")))
+    w, y = F.col("REC_CNT").cast("double"), F.col("dep_factor")
+
+    def mean(value):
+        return F.try_divide(F.sum(w * value), F.sum(w))
+
+    report = scored.groupBy("model_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.when(F.count("raw") > 0, F.count_if(F.col("raw") < SMALLEST_FACTOR)).alias("floored"),
+        (2 * F.sum(w * ((y - F.col("shipped")) / F.col("shipped") - F.log(y / F.col("shipped"))))).alias("deviance_shipped"),
+        mean(y).alias("mean_actual"), mean(F.col("shipped")).alias("mean_shipped"), mean(F.col("refit")).alias("mean_refit"),
+        mean(F.abs(F.col("refit") - F.col("shipped"))).alias("mean_abs_diff"))
+    report.join(models.select("model_key", F.col("deviance").alias("deviance_refit")), "model_key", "left").select(
+        "model_key", "rows", "floored", "deviance_shipped", "deviance_refit", "mean_actual", "mean_shipped", "mean_refit",
+        "mean_abs_diff").write.parquet(f"{out_dir}/report")
+    old = shipped_terms.unionByName(shipped.select("model_key", F.lit("Intercept").alias("term"), F.col("intercept").alias("estimate")))
+    old.groupBy("model_key", "term").agg(F.first("estimate").alias("shipped")).join(
+        terms.withColumnRenamed("estimate", "refit"), ["model_key", "term"], "full").write.parquet(f"{out_dir}/terms")
+    return RefitRun(f"{out_dir}/report", f"{out_dir}/terms")
+
+
+def glm_refit_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: fit of the shipped and of a newly fitted depreciation model on the market listings."""
+    return spark.read.parquet(run_glm_refit(spark, data_dir).report_path)
+
+
+def fresh_defaults(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mean odometer per vehicle age, and most frequent title state per segment, both weighted by REC_CNT.
+
+    In the layouts of the shipped lookups, plus the number of listings behind each value. Equal weights go to the
+    alphabetically first state.
+    """
+    w = F.col("REC_CNT")
+    age = clip(F.lit(2026) - F.col("YEAR"), 0, 25).cast("int").alias("CALC_VEH_AGE")
+    odometer = listings.where("YEAR IS NOT NULL AND ODOMETER != 0").groupBy(age).agg(
+        F.try_divide(F.sum(w * F.col("ODOMETER")), F.sum(w)).alias("ODOMETER_mean"), F.count(F.lit(1)).alias("n_listings"))
+    states = listings.withColumn("state", latest_title_state(TITLE_STATES_LATEST_FIRST)).where(F.col("state").isin(*US_STATES))
+    weights = states.groupBy(F.col(SEGMENT).alias("BSST"), "state").agg(F.sum(w).alias("w"), F.count(F.lit(1)).alias("n"))
+    state = weights.groupBy("BSST").agg(
+        F.min(F.struct(-F.col("w"), "state")).getField("state").alias("STATE_mode"), F.sum("n").alias("n_listings"))
+    return odometer, state
+
+
+def run_defaults_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Write the refreshed odometer_defaults and state_defaults tables; return their folder."""
+    out_dir = out_dir or new_output_dir(spark, "defaults")
+    for name, table in zip(("odometer_defaults", "state_defaults"), fresh_defaults(read_listings(spark, data_dir)), strict=True):
+        table.write.parquet(f"{out_dir}/{name}_counts")
+        spark.read.parquet(f"{out_dir}/{name}_counts").drop("n_listings").write.parquet(f"{out_dir}/{name}.parquet")
+    return out_dir
+
+
+def defaults_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups that fill missing odometers and states, rebuilt from the listings, beside the shipped values."""
+    out_dir, parts = run_defaults_refresh(spark, data_dir), []
+    for lookup, key, value in (("odometer", "CALC_VEH_AGE", "ODOMETER_mean"), ("state", "BSST", "STATE_mode")):
+        old = read_table(spark, data_dir, f"{lookup}_defaults").select(F.col(key).cast("string").alias("key"), F.col(value).alias("old"))
+        new = spark.read.parquet(f"{out_dir}/{lookup}_defaults_counts").select(F.col(key).cast("string").alias("key"), F.col(value).alias("new"), "n_listings")
+        both = new.join(old, "key", "full")
+        kinds = {"odometer": "double", "state": "string"}
+        parts.append(both.select(
+            F.lit(lookup).alias("lookup"), "key", F.coalesce("n_listings", F.lit(0)).alias("n_listings"),
+            *[(F.col(side) if k == lookup else F.lit(None).cast(t)).alias(f"{k}_{side}") for k, t in kinds.items() for side in ("new", "old")]))
+    return parts[0].unionByName(parts[1])
+
+
 def glm_model_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated long model table; written to the work folder and read back."""
     out = glm.model_terms(read_table(spark, data_dir, "glm_models"), read_table(spark, data_dir, "glm_terms"))

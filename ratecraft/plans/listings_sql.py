@@ -147,3 +147,26 @@ SELECT t.model_key, t.term,
        COALESCE(CASE WHEN isnan(m.rebase_factor) THEN NULL ELSE m.rebase_factor END, 1.0) AS rebase_used
 FROM (SELECT DISTINCT model_key, term, estimate FROM glm_terms) t JOIN glm_models m ON t.model_key = m.model_key
 """
+
+DEFAULTS_REFRESH = """
+WITH rows AS (
+  SELECT *, trim(split_part(coalesce(nullif(FIFTHPLUS_TITLE_REG_STATE, '.'), nullif(FOURTH_TITLE_REG_STATE, '.'),
+    nullif(THIRD_TITLE_REG_STATE, '.'), nullif(SECOND_TITLE_REG_STATE, '.'), nullif(FIRST_TITLE_REG_STATE, '.')), '|', 1)) AS state
+  FROM listings),
+odometer AS (
+  SELECT greatest(0, least(25, 2026 - YEAR)) AS age, count(*) AS n, sum(REC_CNT * ODOMETER) / sum(REC_CNT) AS value
+  FROM rows WHERE YEAR IS NOT NULL AND ODOMETER IS NOT NULL AND NOT isnan(ODOMETER) AND ODOMETER <> 0 GROUP BY 1),
+weights AS (
+  SELECT BODY_STYLE_SEGMENT_BODY_TYPE AS segment, state, count(*) AS n, sum(REC_CNT) AS w FROM rows
+  WHERE list_contains(string_split('AL AK AZ AR CA CO CT DE FL GA HI ID IL IN IA KS KY LA ME MD MA MI MN MS MO MT NE NV NH NJ NM NY NC ND OH OK OR PA RI SC SD TN TX UT VT VA WA WV WI WY', ' '), state)
+  GROUP BY 1, 2),
+best AS (
+  SELECT segment, sum(n) OVER (PARTITION BY segment) AS n, state, row_number() OVER (PARTITION BY segment ORDER BY w DESC, state) AS place
+  FROM weights)
+SELECT 'odometer' AS lookup, CAST(coalesce(age, CALC_VEH_AGE) AS VARCHAR) AS key, coalesce(n, 0) AS n_listings,
+  value AS odometer_new, ODOMETER_mean AS odometer_old, NULL AS state_new, NULL AS state_old
+FROM odometer FULL JOIN odometer_defaults ON age = CALC_VEH_AGE
+UNION ALL
+SELECT 'state', coalesce(segment, BSST), coalesce(n, 0), NULL, NULL, state, STATE_mode
+FROM (SELECT * FROM best WHERE place = 1) FULL JOIN state_defaults ON segment = BSST
+"""
