@@ -27,6 +27,7 @@ from ratecraft.plans.offset import (
     read_quarantine,
     run_offset_job,
     valuation_base,
+    valuation,
 )
 from ratecraft.operators.topk import smallest_per_group
 from ratecraft.sources.tables import new_output_dir, read_table
@@ -289,3 +290,50 @@ def key_overlap(spark: SparkSession, data_dir: str, examples: int = 10) -> DataF
     )
 
 
+
+
+def fill_report(valued: DataFrame) -> DataFrame:
+    """Per segment and input (odometer, state, density): valued rows that lacked it, and how many of them were filled."""
+    inputs = {"odometer": ("ODOMETER_IMP_FLAG", ODO), "state": ("STATE_IMP_FLAG", "st_raw"), "density": ("POP_DENSITY_IMP_FLAG", "geo_pop_density_ntile")}
+    counts = valued.groupBy(SEGMENT).agg(F.count(F.lit(1)).alias("rows"), *[c for name, (flag, value) in inputs.items() for c in (
+        F.count_if(flag).alias(f"{name}_missing"), F.count_if(F.col(flag) & F.col(value).isNotNull()).alias(f"{name}_filled"))])
+    rows = F.explode(F.array(*[F.struct(F.lit(n).alias("input"), "rows", F.col(f"{n}_missing").alias("missing"), F.col(f"{n}_filled").alias("filled"))
+                               for n in inputs])).alias("r")
+    return counts.select(SEGMENT, rows).select(SEGMENT, "r.*", (F.lit(100.0) * F.col("r.missing") / F.col("r.rows")).alias("missing_pct"))
+
+
+def valuation_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles are valued on a filled-in odometer, state or density, per segment."""
+    return fill_report(valuation(spark, data_dir))
+
+
+def loose_spelling(c):
+    """Outer blanks dropped, lower case, and blank, hyphen and underscore as one character."""
+    return F.translate(F.lower(F.trim(c)), " -", "__")
+
+
+def term_gaps(valued: DataFrame, models: DataFrame, terms: DataFrame) -> DataFrame:
+    """States and makes of the valued rows against the indicators of their own model.
+
+    A value without a term of exactly its spelling gets the model's term that differs in spelling only (the first by
+    name), with the estimate that scoring leaves out.
+    """
+    suffix = len(glm.INDICATOR_SUFFIX)
+    values = F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(c).alias("value")) for v, c in (("STATE", "st_raw"), ("MAKE", "dml_make_raw"))]))
+    known = valued.join(F.broadcast(models.select("model_key")), "model_key", "left_semi") if models.count() <= glm.MAX_BROADCAST_MODELS \
+        else valued.join(models.select("model_key"), "model_key", "left_semi")
+    seen = known.select("model_key", values.alias("v")).where("v.value != ''").groupBy("model_key", "v.variable", "v.value").agg(F.count(F.lit(1)).alias("records"))
+    indicators = terms.where(F.endswith("term", F.lit(glm.INDICATOR_SUFFIX))).dropDuplicates(["model_key", "term"]).select(
+        "model_key", F.substring_index("term", "_", 1).alias("variable"), "term", "estimate",
+        F.expr(f"substring(term, locate('_', term) + 1, length(term) - locate('_', term) - {suffix})").alias("known"))
+    exact = indicators.select("model_key", "variable", F.col("known").alias("value"), F.lit(True).alias("has_term"))
+    loose = indicators.groupBy("model_key", "variable", loose_spelling("known").alias("loose")).agg(F.min(F.struct("term", "estimate")).alias("near"))
+    found = seen.withColumn("loose", loose_spelling("value")).join(exact, ["model_key", "variable", "value"], "left").join(
+        loose, ["model_key", "variable", "loose"], "left").withColumn("has_term", F.coalesce("has_term", F.lit(False)))
+    return found.select("model_key", "variable", "value", "records", "has_term", F.when(~F.col("has_term"), F.col("near.term")).alias("loose_term"),
+                        F.when(~F.col("has_term"), F.col("near.estimate")).alias("lost_estimate"))
+
+
+def glm_term_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States and makes that a depreciation model knows but ignores because the master spells them differently."""
+    return term_gaps(valuation(spark, data_dir), read_table(spark, data_dir, "glm_models"), read_table(spark, data_dir, "glm_terms"))

@@ -23,6 +23,15 @@ COVERAGES: dict[str, tuple[str, str]] = {
     "coll": ("ee_coll_imp_imps", "incurred_raw_coll_imps"),
     "comp": ("ee_comp_imps", "incurred_raw_comp_imps"),
 }
+# The same as delivered, with gaps.
+RAW_COVERAGES: dict[str, tuple[str, str]] = {
+    "bi": ("ee_bi_raw", "incurred_raw_bi_raw"),
+    "pd": ("ee_pd_raw", "incurred_raw_pd_raw"),
+    "pip": ("ee_pip_raw", "incurred_raw_pip_raw"),
+    "med": ("ee_med_raw", "incurred_raw_med_raw"),
+    "coll": ("ee_coll_imps", "incurred_raw_coll_raw"),
+    "comp": ("ee_comp_raw", "incurred_raw_comp_raw"),
+}
 # Coverages used for fold balancing and analysis (medical payments is left out).
 ANALYSIS_COVERAGES = ("bi", "pd", "pip", "coll", "comp")
 # Coverages with claim counts.
