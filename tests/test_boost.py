@@ -39,6 +39,17 @@ def test_layout_does_not_change_the_model(rows):
     assert fit(rows, rounds=8).trees == fit(rows.repartition(7), rounds=8).trees
 
 
+def test_sampled_rows_and_features_do_not_depend_on_the_layout(rows):
+    sampled = {"rounds": 12, "subsample": 0.5, "colsample": 0.67}
+    model = fit(rows, **sampled)
+    assert model.trees == fit(rows.repartition(7), **sampled).trees
+    assert model.trees != fit(rows, rounds=12).trees and model.trees != fit(rows, **sampled, seed=1).trees
+    assert len({tuple(t["feature"]) for t in model.trees}) > 1 and bo.importance(model)[0][0] == "signal"
+    keys = np.random.default_rng(1).integers(1 << 63, size=20_000, dtype=np.uint64)
+    draws = [bo._drawn(keys, bo.BoostParams(subsample=0.3), t) for t in (0, 1)]
+    assert all(abs(d.mean() - 0.3) < 0.02 for d in draws) and abs((draws[0] & draws[1]).mean() - 0.09) < 0.01
+
+
 def test_training_ends_when_held_out_rows_gain_nothing(rows):
     model = fit(rows, held=(0,), rounds=5000, patience=5)
     assert 1 <= len(model.trees) < 500
