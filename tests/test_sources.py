@@ -5,14 +5,16 @@ import tempfile
 import pyarrow as pa
 import pyarrow.feather as feather
 import pytest
+from pyspark.sql import functions as F
 
 from ratecraft.operators.clean import coerce_numeric, downcast, filter_folds, project_rename
 from ratecraft.sources.files import (
+    Delivery,
+    import_deliveries,
     manifest_columns,
     read_arrow_files,
     read_csv_table,
     read_glm_json,
-    read_vehicle_type_tables,
     write_csv_report,
 )
 
@@ -41,22 +43,36 @@ def test_glm_json_models(spark):
     assert {(r.term, r.estimate) for r in terms.collect()} == {("ODOMETER", -1e-6), ("STATE_CA[T.True]", 0.02)}
 
 
-def test_arrow_files_one_partition_per_file(spark):
+def test_one_arrow_file_is_read_by_several_tasks(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for i in range(3):
-        feather.write_feather(pa.table({"vin": [f"V{i}a", f"V{i}b"], "odo": [float(i), None], "extra": [1, 2]}),
-                              f"{work}/part{i}.feather")
-    df = read_arrow_files(spark, f"{work}/*.feather", "vin string, odo double")
-    assert df.rdd.getNumPartitions() == 3
-    assert sorted(r.vin for r in df.collect()) == ["V0a", "V0b", "V1a", "V1b", "V2a", "V2b"]
+    table = pa.table({"vin": [f"V{i}" for i in range(1000)], "odo": [None, *map(float, range(999))], "extra": range(1000)})
+    feather.write_feather(table, f"{work}/one file.feather", chunksize=100)
+    df = read_arrow_files(spark, f"{work}/*.feather", "odo double, vin string")
+    assert df.columns == ["odo", "vin"] and df.rdd.getNumPartitions() == 10
+    assert sorted(r["vin"] for r in df.collect()) == sorted(table["vin"].to_pylist()) and df.where("odo IS NULL").count() == 1
 
 
-def test_vehicle_type_tables_union_and_skip_missing(spark):
+def test_deliveries_in_mixed_formats(spark):
+    """Made-up rows whose text would break a careless CSV reader."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.createDataFrame([("x", 1.0)], "vin string, ee double").write.parquet(f"{work}/car")
-    spark.createDataFrame([("y", 2.0, 5)], "vin string, ee double, other int").write.parquet(f"{work}/van")
-    df = read_vehicle_type_tables(spark, {"car": f"{work}/car", "van": f"{work}/van", "suv": f"{work}/nope"}, ["vin", "ee"])
-    assert sorted((r.vin, r.vehicle_type) for r in df.collect()) == [("x", "car"), ("y", "van")]
+    texts = [None, "", " blank ", 'say "hi"', "a,b", "back\\slash\\", "two\nlines", "crlf\r\nhere", "Zoë ☃", "NaN", "#1"]
+    rows = spark.createDataFrame([(i, t, float("nan") if i == 2 else 0.1 + i) for i, t in enumerate(texts)], "id bigint, t string, x double")
+    rows.write.parquet(f"{work}/p/nested/deep")
+    rows.select("x", "t", "id").write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{work}/c")
+    feather.write_feather(rows.toArrow(), f"{work}/f.feather")
+    spark.createDataFrame([("junk",)], "value string").write.text(f"{work}/b")
+    sent = [Delivery("p", "parquet", f"{work}/p"), Delivery("c", "csv", f"{work}/c"), Delivery("f", "feather", f"{work}/f.feather"),
+            Delivery("b", "parquet", f"{work}/b"), Delivery("gone", "csv", f"{work}/gone")]
+    schema = spark.createDataFrame([], "id bigint, t string, x double, later date").schema
+    run = import_deliveries(spark, sent, schema, ["id", "t"])
+    got = spark.read.parquet(run.path)
+    for name in "pcf":
+        own = {r["id"]: (r["t"], r["x"], r["later"]) for r in got.where(F.col("source") == name).collect()}
+        assert own == {i: (t, None if i == 2 else 0.1 + i, None) for i, t in enumerate(texts)}
+    report = {r["delivery"]: r for r in spark.read.parquet(run.report_path).collect()}
+    assert {n: r["rows"] for n, r in report.items()} == {"p": 11, "c": 11, "f": 11, "b": None, "gone": None} and report["gone"]["skipped"]
+    with pytest.raises(ValueError, match="delivery p"):
+        import_deliveries(spark, sent, schema, ["later"])
 
 
 def test_cleaning_helpers(spark):
