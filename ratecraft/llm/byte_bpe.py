@@ -19,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.arrays import pieces
+from ratecraft.llm.arrays import pieces, text_bytes
 from ratecraft.sources.tables import read_table
 
 # The usual byte-level split: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-KNOWN = 250_000  # stretches whose ids a task remembers
+KNOWN = 200_000  # stretches whose ids a task remembers
 
 
 def byte_characters() -> dict[int, str]:
@@ -142,12 +142,18 @@ def token_bytes(spec: str) -> list[bytes]:
     return table
 
 
-def character_starts(data: bytes, sizes: np.ndarray) -> np.ndarray:
-    """For tokens of the given byte sizes, the character in which each begins."""
-    leads = (np.frombuffer(data, np.uint8) & 0xC0) != 0x80
-    before = np.append(0, np.cumsum(leads))
+def character_starts(texts: pa.Array, bounds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For the tokens of all texts, the character of its text in which each begins.
+
+    ``sizes`` holds the bytes of each token. Together the tokens are exactly the bytes of the texts, so one pass over
+    those counts characters; a token that begins within a character has that character.
+    """
+    raw, _ = text_bytes(pc.fill_null(texts, ""))
+    leads = np.append((raw & 0xC0) != 0x80, True)
+    before = np.append(0, np.cumsum(leads, dtype=np.int32))
     at = np.cumsum(sizes) - sizes
-    return before[at] - ~np.append(leads, True)[at]
+    first = before[np.append(at, len(raw))[bounds[:-1]]]  # of each text; one without tokens has no bytes either
+    return before[at] - ~leads[at] - np.repeat(first, np.diff(bounds))
 
 
 def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", offsets: bool = False) -> DataFrame:
@@ -167,10 +173,9 @@ def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", offsets: bo
                 ends = pa.array(bounds, pa.int32())
                 out = [part.column(c) for c in kept] + [pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32)))]
                 if offsets:
-                    sizes = np.array([len(t) for t in token_bytes(shared.value)]) if sizes is None else sizes
-                    starts = [character_starts((t or "").encode(), sizes[ids[a:b]]) for t, a, b in zip(
-                        part.column(text_col).to_pylist(), bounds, bounds[1:], strict=False)]
-                    out.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(starts).astype(np.int32))))
+                    sizes = np.array([len(t) for t in token_bytes(shared.value)], np.int32) if sizes is None else sizes
+                    starts = character_starts(part.column(text_col), bounds, sizes[ids])
+                    out.append(pa.ListArray.from_arrays(ends, pa.array(starts.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(out, names=kept + ["ids"] + ["starts"] * offsets)
 
     return docs.select(*kept, text_col).mapInArrow(run, schema)
@@ -195,11 +200,11 @@ def decode_ids(tokens: DataFrame, spec: str, ids_col: str = "ids", out_col: str
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count, digest of the ids and digest of the decoded bytes of every document."""
+    """Token count, digest of the ids and of the decoded bytes, and a hash of the tokens' places, of every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     spec = tokenizer_from_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    tokens = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), spec)
+    tokens = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), spec, offsets=True)
     digests = tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-                            "ids")
-    return decode_ids(digests, spec).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+                            F.xxhash64("starts").alias("starts_hash"), "ids")
+    return decode_ids(digests, spec).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "starts_hash")

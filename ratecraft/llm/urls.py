@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -13,23 +15,7 @@ from ratecraft.sources.tables import read_table
 # Site rules as host and path, with the verdict for URLs on that host or its subdomains.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
-# Made-up training URLs: unwanted kinds of site and ordinary ones.
-BLOCKED = """
-http://www.casino-royal.test/play  http://win-casino.test/en/slots  http://blog.casino-win.test/en/12
-http://free-bets.test/en/7  http://bets-free-today.test/odds  http://sports-bets.test/de/9  http://poker-win.test/fr/3
-http://cheap-pills.test/en/8  http://www.cheap-pills-shop.test/buy  http://pills-online.test/es/4  http://cheap-meds.test/1
-http://adult-x.test/en/5  http://adult-video.test/watch  http://x-adult.test/fr/2  http://xxx-cams.test/live
-http://ads-track.test/pixel  http://track-ads.test/click  http://m.ads-track.test/en/6  http://banner-ads.test/de/1
-http://spam-farm.test/en/1  http://www.spam-farm.test/links  http://link-farm.test/es/3  http://seo-spam.test/en/2
-""".split()
-ALLOWED = """
-http://www.library.test/en/12  http://blog.gardening.test/en/7.html  http://news.harbour.test/fr/3  http://museum.test/es/4
-http://m.weather.test/de/5  http://www.railways.test/en/timetable  http://blog.kitchen.test/es/88/  http://school.test/en/2
-http://thornton.test/en/9  http://www.anderson.test/fr/41  http://blog.winters.test/en/6  http://theatre.test/de/7
-http://therin.test/en/77  http://m.nation.test/en/14#top  http://blog.thesis.test/en/5?page=2  http://www.other.test/fr/65.html
-http://rivers.test/es/12  http://history.test/en/100/  http://www.thought.test/en/3  http://blog.tradition.test/en/8
-http://station.test/de/61  http://www.there.test/en/20  http://blog.mention.test/es/9  http://ththe.test/en/48
-""".split()
+LABELLED_URLS = "labelled_urls.csv"  # made-up examples beside this module, used where no own table is given
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NGRAMS = (3, 4)
@@ -72,8 +58,10 @@ def fit_url_model(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel
         LogisticRegression(featuresCol="hashed", regParam=0.01, maxIter=50)]).fit(rows)
 
 
-def training_urls(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(u, 1) for u in BLOCKED] + [(u, 0) for u in ALLOWED], "url string, label int").coalesce(1)
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """(url, label) of the examples that come with the library, label 1 for unwanted."""
+    lines = files("ratecraft.llm").joinpath(LABELLED_URLS).read_text().splitlines()[1:]
+    return spark.createDataFrame([(u, int(label)) for u, _, label in (x.rpartition(",") for x in lines)], "url string, label int").coalesce(1)
 
 
 def judge_urls(pages: DataFrame, model: PipelineModel, rules: dict[str, str], url_col: str = "url") -> DataFrame:
@@ -86,12 +74,12 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules: dict[str, str], ur
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(row.alias("row"), host.alias("host"), path.alias("path")).withColumn(
         "rule", matching_rule(F.col("host"), F.col("path"), list(rules))).withColumn("grams", _grams(F.concat("host", "path")))
-    said = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
+    said = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]).cast("map<string, string>")
     judged = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return model.transform(rows).select("row.*", "host", "path", "rule", F.coalesce(said[F.col("rule")], judged).alias("verdict"))
 
 
-def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep the URL of every page."""
+def page_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether to keep the URL of every page; ``labelled`` (url, label) teaches the model."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, fit_url_model(training_urls(spark)), RULES).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, fit_url_model(labelled_urls(spark) if labelled is None else labelled), RULES).select("page_id", "host", "path", "rule", "verdict")

@@ -31,11 +31,11 @@ def test_encoding_equals_the_rank_file(tokenizer_dir):
 
 def test_token_starts_are_character_positions(spark, tokenizer_dir):
     spec = byte_bpe.tokenizer_from_ranks(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    df = spark.createDataFrame([(1, "né \U0001F600 ok"), (2, None)], "doc_id int, text string")
+    df = spark.createDataFrame([(1, "né \U0001F600 ok"), (2, None), (3, ""), (4, "ok né")], "doc_id int, text string").coalesce(1)
     rows = {r["doc_id"]: r for r in byte_bpe.encode_texts(df, spec, offsets=True).collect()}
     starts = rows[1]["starts"]
     assert starts[0] == 0 and starts == sorted(starts) and starts[-1] == 4
-    assert rows[2]["ids"] == [] == rows[2]["starts"]
+    assert rows[2]["ids"] == [] == rows[2]["starts"] == rows[3]["starts"] and rows[4]["starts"][0] == 0 and rows[4]["starts"][-1] in (3, 4)
 
 
 @pytest.mark.parametrize("sizes", [[], [2048], [1] * 5000, [1000, 1048, 700, 700, 648, 3, 2000]])
@@ -48,6 +48,21 @@ def test_patterns_use_up_all_lengths(sizes):
     assert (used == counts).all()
 
 
+def test_pieces_hold_the_ids_of_the_tokenizers_library(spark, odd_docs, tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    with open(path, encoding="utf-8") as f:
+        got = packing.token_pieces(odd_docs.where("doc_id IS NOT NULL").distinct(), f.read(), 64).collect()
+    texts = {r["doc_id"]: r["text"] or "" for r in odd_docs.where("doc_id IS NOT NULL").collect()}
+    for r in got:
+        ids = np.array([*tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 0], "<u4")
+        assert r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes())
+    assert {r["doc_id"] for r in got} == set(texts)
+
+
 def test_packing_is_gapless_and_tight(spark, odd_docs, tokenizer_dir):
     rows = packing.pack_documents(odd_docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json"), capacity=64).toPandas()
     rows = rows.sort_values(["sequence_id", "offset"])
@@ -109,13 +124,26 @@ def test_urls_follow_the_longest_rule_then_the_model(spark):
     rows = [(1, "http://a.Example.org/en/12?x"), (2, "http://example.org/fr/"), (3, None), (4, "no address"), (5, "https://x.com/de/1"),
             (6, "http://casino-win.example.net/en/5"), (7, "http://museum.example.net/en/5"), (8, "http://notexample.org/es/1")]
     pages = spark.createDataFrame(rows, "page_id int, url string").withColumn("host", F.lit("clash"))
-    model = urls.fit_url_model(urls.training_urls(spark))
+    model = urls.fit_url_model(urls.labelled_urls(spark))
     got = {r["page_id"]: (r["host"], r["rule"], r["verdict"]) for r in urls.judge_urls(pages, model, urls.RULES).collect()}
     assert got[1] == ("a.example.org", "example.org/en/1", "block") and got[2][1:] == ("org/", "allow")
     assert got[3][:2] == ("", None) == got[4][:2] and got[5][1:] == ("com/de/", "block")
     assert got[6][1:] == (None, "block") and got[7][1:] == (None, "allow") and got[8][1] == "org/"
 
 
+def test_unwanted_sites_that_no_example_names(spark):
+    """Made-up site names; none of them is in the table that teaches the model."""
+    unwanted = ["casino-win", "free-bets", "cheap-pills", "adult-x", "ads-track", "spam-farm"]
+    usual = ["harbour-news", "thewinter", "maple-street", "reading-room", "toring", "anthel"]
+    examples = urls.labelled_urls(spark)
+    assert not [r for r in examples.collect() if any(n in r["url"] for n in unwanted + usual)]
+    pages = spark.createDataFrame([(n, f"http://{sub}{n}.example.net/{path}") for n in unwanted + usual for sub in ("", "www.", "blog.") for path in ("en/12", "fr/3.html")],
+                                  "name string, url string")
+    got = urls.judge_urls(pages, urls.fit_url_model(examples), {}).toPandas()
+    right = (got["verdict"] == "block") == got["name"].isin(unwanted)
+    assert right.mean() >= 0.9
+
+
 def test_page_text_leaves_boilerplate_out(spark):
     html = ("<html><head><title>t</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><article><h1>A &amp;  B</h1>"
             "<p><b>First{n}.<br>line<p>Second <a href='x'>link</a> here</p><div class='comments'>me too</div></article>"
