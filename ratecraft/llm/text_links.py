@@ -26,6 +26,7 @@ from ratecraft.sources.tables import materialize, read_table
 
 CHUNKS, CHUNK = 13, 5
 SYMBOLS = CHUNKS * CHUNK
+ASKED_BITS = 1 << 26  # 8 MB
 BLOCK_DOCS = 2000  # documents whose sets one confirming step holds at a time
 
 
@@ -169,10 +170,25 @@ def _across(limit: int, blocks: int, min_percent: int, kept: list[tuple[int, ...
     return run
 
 
-def _ids_of_asks(batches):
+def _bit_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(word, bit within the word) that stands for each document in a bitmap of ASKED_BITS bits."""
+    place = mix(ids.view(np.uint64)) % np.uint64(ASKED_BITS)
+    return (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
+
+
+def _bits_of_asks(batches):
     for batch in batches:
         packed = np.frombuffer(b"".join(batch.column("partners").to_pylist()), np.int64)
-        yield pa.record_batch({"doc_id": pa.array(np.unique(np.append(batch.column("doc").to_numpy(), packed)))})
+        word, bit = _bit_of(np.unique(np.append(batch.column("doc").to_numpy(), packed)))
+        yield pa.record_batch({"word": pa.array(word), "bits": pa.array((np.uint64(1) << bit).view(np.int64))})
+
+
+def _asked_bitmap(asks: DataFrame) -> np.ndarray:
+    """Bitmap of the documents asked about: of a fixed size, so that it can go to every task whatever their number."""
+    rows = asks.mapInArrow(_bits_of_asks, "word bigint, bits bigint").groupBy("word").agg(F.expr("bit_or(bits)").alias("bits")).toArrow()
+    bitmap = np.zeros(ASKED_BITS // 64, np.uint64)
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bitmap
 
 
 def _confirm(min_percent: int):
@@ -216,19 +232,25 @@ def _confirm(min_percent: int):
 
 
 def _links(docs: DataFrame, asks: DataFrame, words: int, min_percent: int, blocks: int) -> DataFrame:
-    """Confirmed links (hi, lo) among asked pairs; texts are read again for the documents asked about only."""
+    """Confirmed links (hi, lo) among asked pairs.
+
+    Texts are read again, never shuffled: a bitmap tells which documents are asked about. A few others may share their
+    bits; their sets are made in vain and change nothing.
+    """
     spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(_asked_bitmap(asks))
 
     def shingle(batches):
         for batch in batches:
-            for part in pieces(batch, "text"):
+            word, bit = _bit_of(batch.column("doc_id").to_numpy())
+            asked = batch.filter(pa.array((shared.value[word] >> bit & np.uint64(1)).astype(bool)))
+            for part in pieces(asked, "text"):
                 sets = shingle_sets(part.column("text"), words)
                 ids = part.column("doc_id").to_numpy()
                 yield pa.record_batch({"block": pa.array(_block_of(ids, blocks)), "doc": part.column("doc_id"),
                                        "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    wanted = asks.mapInArrow(_ids_of_asks, "doc_id bigint").distinct()
-    sets = materialize(docs.join(wanted, "doc_id").mapInArrow(shingle, "block int, doc bigint, shingles binary"),
+    sets = materialize(docs.where("doc_id IS NOT NULL").mapInArrow(shingle, "block int, doc bigint, shingles binary"),
                        spark, "shingle_sets")
     # As few blocks as memory allows: a document's set is sent to every block that holds a partner.
     block = (F.col("block") % F.lit(max(1, sets.count() // BLOCK_DOCS))).alias("block")
