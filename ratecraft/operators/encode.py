@@ -2,9 +2,10 @@
 
 Fitting is a set of Spark aggregations over the training rows (level
 detection, per-column vocabularies); the result is a small, serialisable
-:class:`EncodingSpec`. Applying a spec is one projection that emits the
-encoded features in long form, (key, feature, value), so width never turns
-into thousands of physical columns.
+:class:`EncodingSpec`. Columns that are numbered value by value may have any
+number of values, so their vocabulary is a written table that rows are joined
+to. Applying a spec emits the encoded features in long form, (key, feature,
+value), so width never turns into thousands of physical columns.
 
 The four encodings:
 
@@ -24,13 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratecraft.operators.ordering import running_sum
 from ratecraft.operators.profile import distinct_profile
 from ratecraft.operators.topk import top_k_per_group
-from ratecraft.sources.tables import is_numeric
+from ratecraft.sources.tables import is_numeric, materialize, new_output_dir
 
 MAX_ONE_HOT_LEVELS = 100
-# Largest vocabulary a strategy-driven one-hot or label encoding accepts.
-MAX_VOCABULARY = 100_000
 MAX_LEVEL_VALUES = 7
 NULL_LEVEL = "nan"
 # Name prefixes that suggest a feature leaks the target, in matching order.
@@ -44,7 +44,7 @@ class ColumnRule:
 
     column: str
     kind: str  # passthrough | one_hot | bin_012_345 | bin_2to4_014_35 | bin_345 | bin_45 | map2to4 | label
-    levels: list = field(default_factory=list)  # one-hot levels (text) or label vocabulary
+    levels: list = field(default_factory=list)  # one-hot levels (text)
     numeric_levels: bool = False  # one-hot over numbers formatted as doubles
 
 
@@ -53,6 +53,7 @@ class EncodingSpec:
     name: str
     key: str
     rules: list[ColumnRule]
+    vocabulary: str | None = None  # written table (column, value, number) behind the label rules
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -60,7 +61,7 @@ class EncodingSpec:
     @classmethod
     def from_json(cls, text: str) -> "EncodingSpec":
         d = json.loads(text)
-        return cls(d["name"], d["key"], [ColumnRule(**r) for r in d["rules"]])
+        return cls(d["name"], d["key"], [ColumnRule(**r) for r in d["rules"]], d.get("vocabulary"))
 
     def feature_names(self) -> list[str]:
         names = []
@@ -114,32 +115,56 @@ def _long_levels(train: DataFrame, cols: list[str], numeric_cols: set[str], rema
     return train.select(F.explode(F.array(*pieces)).alias("p")).select("p.*").distinct()
 
 
-def _vocabularies(train: DataFrame, cols: list[str], numeric_cols: set[str], remap: set[str],
-                  cap: int | None = MAX_ONE_HOT_LEVELS + 1) -> dict[str, tuple[list, bool, int]]:
-    """{column: (sorted text levels, has_null, n_distinct non-null)} over training rows.
+def _one_hot_levels(train: DataFrame, cols: list[str], numeric_cols: set[str], remap: set[str]) -> dict[str, list]:
+    """{column: sorted one-hot levels} of the columns with at most MAX_ONE_HOT_LEVELS distinct training values.
 
     Distinct values are counted per column first; the levels themselves are
     fetched through a bounded top-k per column, so no column's values are ever
-    gathered into one task. With a cap, at most ``cap`` levels are fetched
-    (enough to decide the one-hot width guard); without one, a column above
-    MAX_VOCABULARY levels is refused rather than cut.
+    gathered into one task.
     """
     if not cols:
         return {}
     lv = _long_levels(train, cols, numeric_cols, remap).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = {r["column"]: (int(r["n"]), bool(r["has_null"])) for r in lv.groupBy("column").agg(
-        F.count("value").alias("n"), F.max(F.col("value").isNull().cast("int")).alias("has_null")).collect()}
-    if cap is None:
-        wide = [c for c, (n, _) in stats.items() if n > MAX_VOCABULARY]
-        if wide:
-            raise ValueError(f"columns with more than {MAX_VOCABULARY} levels cannot be encoded level by level: {wide}")
-    k = cap if cap is not None else MAX_VOCABULARY
-    top = top_k_per_group(lv.where(F.col("value").isNotNull()), "column", [F.col("value").asc()], k)
-    vals: dict[str, list] = {}
-    for r in top.collect():
-        vals.setdefault(r["column"], []).append(r["value"])
+    stats = {r["column"]: (r["n"], r["has_null"]) for r in lv.groupBy("column").agg(
+        F.count("value").alias("n"), F.max(F.col("value").isNull()).alias("has_null")).collect()}
+    narrow = [c for c, (n, _) in stats.items() if n <= MAX_ONE_HOT_LEVELS]
+    values = lv.where(F.col("value").isNotNull() & F.col("column").isin(narrow))
+    found: dict[str, list] = {c: [] for c in narrow}
+    for r in top_k_per_group(values, "column", [F.col("value").asc()], MAX_ONE_HOT_LEVELS).collect():
+        found[r["column"]].append(r["value"])
     lv.unpersist()
-    return {c: (sorted(vals.get(c, [])), has_null, n) for c, (n, has_null) in stats.items()}
+    return {c: _with_null_level(found[c], stats[c][1]) for c in narrow} | {c: [] for c in cols if c not in stats}
+
+
+def write_vocabulary(train: DataFrame, cols: list[str]) -> str | None:
+    """Write (column, value, number): each training value's place, from 0, among the sorted values of its column."""
+    if not cols:
+        return None
+    spark = train.sparkSession
+    values = materialize(_long_levels(train, cols, set(), set()).where("value IS NOT NULL"), spark, "level_values")
+    placed = materialize(running_sum(values, ["column", "value"], None, "place"), spark, "level_places")
+    first = placed.groupBy("column").agg(F.min("place").alias("first"))  # one row per column
+    numbers = placed.join(F.broadcast(first), "column").select("column", "value", (F.col("place") - F.col("first")).alias("number"))
+    path = new_output_dir(spark, "vocabulary")
+    numbers.write.parquet(path)
+    return path
+
+
+def with_level_numbers(df: DataFrame, spec: EncodingSpec) -> DataFrame:
+    """``df`` with the vocabulary number of every label-encoded column (NULL for NULL and unseen values).
+
+    Outer joins keep every row and let Spark split a value that fills much of the table.
+    """
+    labels = [r.column for r in spec.rules if r.kind == "label" and r.column in df.columns]
+    for c in labels:
+        known = df.sparkSession.read.parquet(spec.vocabulary).where(F.col("column") == F.lit(c)).select(
+            F.col("value").alias("_level"), F.col("number").alias(_number_name(c)))
+        df = df.join(known, F.col(c) == F.col("_level"), "left").drop("_level")
+    return df
+
+
+def _number_name(column: str) -> str:
+    return f"_number_of_{column}"
 
 
 def _with_null_level(values: list[str], has_null: bool) -> list[str]:
@@ -156,18 +181,15 @@ def fit(train: DataFrame, name: str, key: str, exclusions: list[str], strategies
     rules: list[ColumnRule] = []
     if name in ("ordinal", "binary", "custom"):
         levels = level_profile(train, numeric) if name != "ordinal" else {}
-        vocab = _vocabularies(train, strings, set(), set())
+        one_hot = _one_hot_levels(train, strings, set(), set())
         for c in [f.name for f in fields]:
             if c in numeric:
                 if levels.get(c, {}).get("is_0_5"):
                     rules.append(ColumnRule(c, "bin_012_345" if name == "binary" else "bin_2to4_014_35"))
                 else:
                     rules.append(ColumnRule(c, "passthrough"))
-            else:
-                vals, has_null, n = vocab.get(c, ([], False, 0))
-                if n > MAX_ONE_HOT_LEVELS:
-                    continue
-                rules.append(ColumnRule(c, "one_hot", _with_null_level(vals, has_null)))
+            elif c in one_hot:
+                rules.append(ColumnRule(c, "one_hot", one_hot[c]))
         return EncodingSpec(name, key, rules)
     if name != "actuarial":
         raise ValueError(f"unknown encoding {name}")
@@ -179,35 +201,22 @@ def fit(train: DataFrame, name: str, key: str, exclusions: list[str], strategies
     label = [c for c in chosen if strategies[c] in ("ordered", "not_specified") and c in strings]
     num_set = set(numeric)
     remap = {c for c in ohe if strategies[c] == "ohe_map2to4" and c in num_set}
-    # Strategy-driven one-hot has no width guard: every training level becomes a feature.
-    vocab = _vocabularies(train, ohe, {c for c in ohe if c in num_set}, remap, cap=None)
-    labels = label_vocabularies(train, label)
+    one_hot = _one_hot_levels(train, ohe, num_set, remap)
     for c in chosen:
         code = strategies[c]
         if code in ("ordered", "not_specified"):
-            if c in num_set:
-                rules.append(ColumnRule(c, "passthrough"))
-            else:
-                rules.append(ColumnRule(c, "label", labels.get(c, [])))
+            rules.append(ColumnRule(c, "passthrough" if c in num_set else "label"))
         elif code == "binary_low_hi":
             rules.append(ColumnRule(c, "bin_345"))
         elif code == "binary_lo_high":
             rules.append(ColumnRule(c, "bin_45"))
         elif code == "h_map2to4":
             rules.append(ColumnRule(c, "map2to4"))
-        elif code in ("ohe", "group_ohe", "ohe_map2to4"):
-            vals, has_null, _ = vocab.get(c, ([], False, 0))
+        elif c in one_hot:
             kind = "one_hot_map2to4" if code == "ohe_map2to4" else "one_hot"
-            rules.append(ColumnRule(c, kind, _with_null_level(vals, has_null), numeric_levels=c in num_set))
-        # 'drop' and unknown codes: the column is omitted
-    return EncodingSpec(name, key, rules)
-
-
-def label_vocabularies(train: DataFrame, cols: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null training values per label-encoded column (refused above MAX_VOCABULARY)."""
-    if not cols:
-        return {}
-    return {c: v[0] for c, v in _vocabularies(train, cols, set(), set(), cap=None).items()}
+            rules.append(ColumnRule(c, kind, one_hot[c], numeric_levels=c in num_set))
+        # 'drop', unknown codes and one-hot columns with too many levels: the column is omitted
+    return EncodingSpec(name, key, rules, write_vocabulary(train, label))
 
 
 def _num(df_types: dict, c: str) -> Column:
@@ -253,12 +262,7 @@ def _rule_features(rule: ColumnRule, types: dict) -> list[tuple[str, Column]]:
             hit = F.coalesce(text, F.lit(NULL_LEVEL)) == F.lit(lvl)  # NULL and the text 'nan' are one level
             feats.append(feat(f"{c}__{lvl}", F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))))
     elif rule.kind == "label":
-        if rule.levels:
-            # Hash lookup of each value's index in the sorted vocabulary; NULL or unseen values read -1.
-            index = F.create_map(*[x for i, v in enumerate(rule.levels) for x in (F.lit(v), F.lit(float(i)))])
-            v = F.coalesce(F.try_element_at(index, F.col(c).cast("string")), F.lit(-1.0))
-        else:
-            v = F.lit(-1.0)
+        v = F.coalesce(F.col(_number_name(c)), F.lit(-1.0))
         feats.append(feat(c, v))
     else:
         raise ValueError(f"unknown rule {rule.kind}")
@@ -272,7 +276,7 @@ def apply_long(df: DataFrame, spec: EncodingSpec, key: str | None = None) -> Dat
     feats = [_struct(n, v) for r in spec.rules if r.column in types for n, v in _rule_features(r, types)]
     if not feats:
         return df.sparkSession.createDataFrame([], f"{key} string, feature string, value double")
-    return df.select(key, F.explode(F.array(*feats)).alias("f")).select(key, "f.feature", "f.value")
+    return with_level_numbers(df, spec).select(key, F.explode(F.array(*feats)).alias("f")).select(key, "f.feature", "f.value")
 
 
 def _struct(name: str, value: Column) -> Column:
@@ -282,7 +286,7 @@ def _struct(name: str, value: Column) -> Column:
 def feature_values(df: DataFrame, spec: EncodingSpec) -> list[Column]:
     """One value expression per feature, in the spec's sorted feature order (a single narrow projection).
 
-    Features whose source column is absent read 0; NULL values stay NULL.
+    Select them from ``with_level_numbers(df, spec)``. Features whose source column is absent read 0; NULL values stay NULL.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     made = {n: v for r in spec.rules if r.column in types for n, v in _rule_features(r, types)}
@@ -312,7 +316,7 @@ def align_long(df: DataFrame, spec: EncodingSpec, key: str | None = None) -> Dat
     missing = [n for n in names if n not in made]
     structs += [F.struct(F.lit(n).alias("feature"), F.lit(0.0).alias("value")) for n in missing]
     pos_map = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(pos[n]))])
-    out = df.select(key, F.explode(F.array(*structs)).alias("f")).select(key, "f.feature", "f.value")
+    out = with_level_numbers(df, spec).select(key, F.explode(F.array(*structs)).alias("f")).select(key, "f.feature", "f.value")
     return out.select(key, "feature", pos_map[F.col("feature")].cast("int").alias("position"),
                       F.coalesce(F.col("value"), F.lit(-1.0)).alias("value"))
 
