@@ -1,16 +1,15 @@
 """Document fingerprints that tell how much two versions share: invertible Bloom lookup sketches of paragraphs.
 
 A sketch adds every paragraph's digest to one cell of each of three rows. Subtracting two sketches cancels what the
-versions share; peeling cells that hold a single digest then recovers the paragraphs in which they differ. If peeling
-gets stuck, both sketches are rebuilt with rows twice as long. A fingerprint is always large enough to be peeled
-itself, so it can be rebuilt at any size without the text.
+versions share; peeling cells that hold a single digest then recovers the paragraphs in which they differ. So a sketch
+need only be as large as the difference: comparisons start with the few cells of a fingerprint, however long the text,
+and if peeling gets stuck, both sketches are rebuilt with rows four times as long.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import math
 import struct
 from collections import Counter
 
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from ratecraft.sources.tables import read_table
 
 ROWS = 3
+LEAST_WIDTH = 4  # cells per row of a fingerprint; enough for about eight differing paragraphs
 MASK = (1 << 64) - 1
 RANGE_DOCS, MOST_RANGES = 1000, 20_000  # documents per stretch of ids; stretches whose first ids the driver holds
 
@@ -72,13 +72,6 @@ class Sketch:
         return None if any(c != [0, 0, 0] for c in self.cells) else found
 
 
-def _sketch(digests: list[int], width: int) -> Sketch:
-    out = Sketch(width)
-    for d in digests:
-        out.add(d)
-    return out
-
-
 def paragraph_digests(text: str) -> list[int]:
     """A digest per paragraph (line); the second, third ... copy of a paragraph has its own."""
     seen: Counter = Counter()
@@ -89,14 +82,37 @@ def paragraph_digests(text: str) -> list[int]:
     return out
 
 
-def fingerprint(text: str) -> str:
-    """Whole-text digest, number of paragraphs and sketch, as base64. Equal texts have equal fingerprints."""
-    digests = paragraph_digests(text)
-    width = 1 << math.ceil(math.log2(max(2, len(digests) / 2)))
-    while _sketch(digests, width).peel() is None:
-        width *= 2
-    cells = [struct.pack("<iQI", *c) for c in _sketch(digests, width).cells]
-    return base64.b64encode(struct.pack("<QI", xxhash.xxh3_64_intdigest(text.encode()), len(digests)) + b"".join(cells)).decode()
+class Version:
+    """A text at hand, with the sketches of its paragraphs made so far."""
+
+    def __init__(self, text: str):
+        self.text, self.digests = text, paragraph_digests(text)
+        self.sketches: dict[int, Sketch] = {}
+
+    def sketch(self, width: int) -> Sketch:
+        if width not in self.sketches:
+            self.sketches[width] = Sketch(width)
+            for d in self.digests:
+                self.sketches[width].add(d)
+        return self.sketches[width]
+
+    def fingerprint(self, width: int = LEAST_WIDTH) -> str:
+        """Whole-text digest, number of paragraphs and sketch, as base64. Equal texts have equal fingerprints."""
+        head = struct.pack("<QI", xxhash.xxh3_64_intdigest(self.text.encode()), len(self.digests))
+        return base64.b64encode(head + b"".join(struct.pack("<iQI", *c) for c in self.sketch(width).cells)).decode()
+
+    def likeness(self, other: Version) -> float:
+        """Share of paragraphs in common: 1 for equal versions, 0 for those without a common paragraph."""
+        if self.text == other.text:
+            return 1.0
+        width = LEAST_WIDTH
+        while (found := self.sketch(width).minus(other.sketch(width)).peel()) is None:
+            width *= 4
+        return _common(len(self.digests) + len(other.digests), found)
+
+
+def _common(paragraphs: int, found: tuple[list[int], list[int]]) -> float:
+    return 1.0 - sum(map(len, found)) / paragraphs
 
 
 def _read(text: str) -> tuple[int, int, Sketch]:
@@ -108,25 +124,20 @@ def _read(text: str) -> tuple[int, int, Sketch]:
     return whole, n, out
 
 
-def difference(a: str, b: str) -> tuple[list[int], list[int]]:
-    """Digests of the paragraphs that only the first and only the second version has."""
-    (_, _, x), (_, _, y) = _read(a), _read(b)
-    width = min(x.width, y.width)
-    found = x.minus(y).peel()
-    if found is None:
-        own = [s.peel()[0] for s in (x, y)]
-        while found is None:
-            width *= 2
-            found = _sketch(own[0], width).minus(_sketch(own[1], width)).peel()
-    return found
+def difference(a: str, b: str) -> tuple[list[int], list[int]] | None:
+    """Digests of the paragraphs that only the first and only the second version has, from fingerprints alone.
+
+    None if the versions differ in more than these fingerprints can tell: make wider ones.
+    """
+    return _read(a)[2].minus(_read(b)[2]).peel()
 
 
-def likeness(a: str, b: str) -> float:
-    """Share of paragraphs in common: 1 for equal versions, 0 for those without a common paragraph."""
+def likeness(a: str, b: str) -> float | None:
+    """``Version.likeness`` from fingerprints alone; None as in ``difference``."""
     if a == b:
         return 1.0
-    n = _read(a)[1] + _read(b)[1]
-    return 1.0 - sum(map(len, difference(a, b))) / n
+    found = difference(a, b)
+    return None if found is None else _common(_read(a)[1] + _read(b)[1], found)
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -192,16 +203,16 @@ def compare_versions(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for stretch, borrowed, doc, place, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = fingerprint(text)
+                own = Version(text)
                 if waiting and (stretch, borrowed, place) != key:
-                    for d, t, f in waiting:
-                        edited = edited_text(t, text)
-                        e = fingerprint(edited)
-                        out.append((d, len(t), hashlib.sha256(edited.encode()).hexdigest(), f, e, likeness(f, e), likeness(f, own)))
+                    for d, v in waiting:
+                        edited = Version(edited_text(v.text, text))
+                        out.append((d, len(v.text), hashlib.sha256(edited.text.encode()).hexdigest(), v.fingerprint(),
+                                    edited.fingerprint(), v.likeness(edited), v.likeness(own)))
                     waiting = []
                 key = (stretch, borrowed, place)
                 if not borrowed:
-                    waiting.append((doc, text, own))
+                    waiting.append((doc, own))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)],
                                                  names=names)

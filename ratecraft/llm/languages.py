@@ -1,13 +1,15 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-One table of bit masks holds a Bloom filter per language: bit l of every slot belongs to language l, so a single
-lookup tells all languages that contain an n-gram. A text's hits per language, corrected for the filters' false
+One table of bit masks holds the Bloom filters of up to 64 languages: bit l of every slot belongs to language l, so a
+single lookup tells all languages that contain an n-gram. More languages take further tables. A text's hits per language, corrected for the filters' false
 positives, decide. Filters are built from n-gram counts over all labelled texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from ratecraft.sources.tables import read_table
 GRAM = 3
 GRAM_BITS = 22  # n-grams are told apart by so many bits of their hash
 SLOT_BITS, HASHES = 20, 3
+MASK_BITS = 64
 LEAST_RATE = 1e-5  # an n-gram belongs to a language from this share of its n-grams on, so to 100,000 at most
 LEAST_PART = 0.2  # ... and from this part of its highest share in any language on, which keeps quotations out
 UNKNOWN = "und"
@@ -54,7 +57,7 @@ def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    masks: np.ndarray  # SLOT_BITS slots, bit l for language l
+    masks: list[np.ndarray]  # a table per MASK_BITS languages: 2**SLOT_BITS slots, bit l for the table's language l
     default: str  # the most frequent language, for texts without a known n-gram
 
     @staticmethod
@@ -64,35 +67,40 @@ class LanguageFilters:
 
     def false_rates(self) -> np.ndarray:
         """Chance per language that an n-gram it lacks is found in its filter."""
-        one = self.masks.dtype.type(1)
-        return np.array([((self.masks >> self.masks.dtype.type(i)) & one).mean() for i in range(len(self.languages))]) ** HASHES
+        return np.array([bits.mean() for masks in self.masks for bits in self._bits(masks)])[: len(self.languages)] ** HASHES
+
+    @staticmethod
+    def _bits(found: np.ndarray) -> Iterator[np.ndarray]:
+        """0 or 1 per mask, for each bit in turn."""
+        kind = found.dtype.type
+        return ((found >> kind(i)) & kind(1) for i in range(kind(0).nbytes * 8))
 
     def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(n-grams per text, share of them that each language contains, corrected for false positives)."""
         owner, grams = letter_grams(texts)
-        every = np.arange(1 << GRAM_BITS) if len(grams) > 1 << GRAM_BITS else None
-        if every is not None:  # cheaper to look every n-gram up once
-            found = self._lookup(every)[grams]
-        else:
-            found = self._lookup(grams)
         total = np.bincount(owner, minlength=len(texts))
-        one = self.masks.dtype.type(1)
-        hits = [np.bincount(owner, weights=(found >> self.masks.dtype.type(i)) & one, minlength=len(texts))
-                for i in range(len(self.languages))]
+        hits = []
+        for masks in self.masks:
+            if len(grams) > 1 << GRAM_BITS:  # cheaper to look every n-gram up once
+                found = self._lookup(masks, np.arange(1 << GRAM_BITS))[grams]
+            else:
+                found = self._lookup(masks, grams)
+            here = islice(self._bits(found), len(self.languages) - len(hits))
+            hits += [np.bincount(owner, weights=bits, minlength=len(texts)) for bits in here]
         rates = self.false_rates()
-        share = (np.array(hits).reshape(len(self.languages), -1).T / np.maximum(total, 1)[:, None] - rates) / (1 - rates)
+        share = (np.array(hits).reshape(len(self.languages), len(texts)).T / np.maximum(total, 1)[:, None] - rates) / (1 - rates)
         return total, np.clip(share, 0, 1)
 
-    def _lookup(self, grams: np.ndarray) -> np.ndarray:
+    def _lookup(self, masks: np.ndarray, grams: np.ndarray) -> np.ndarray:
         a, *rest = self.slots(grams)
-        found = self.masks[a]
+        found = masks[a]
         for s in rest:
-            found = found & self.masks[s]
+            found = found & masks[s]
         return found
 
 
 def fit_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
-    """Filters of all languages in ``lang_col`` (64 at most); rows without a text or language are passed over."""
+    """Filters of all languages in ``lang_col``; rows without a text or language are passed over."""
     labelled = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
 
     def count(batches):
@@ -116,13 +124,14 @@ def fit_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "la
         "lang", "gram", "n").toPandas()
     sizes = members.groupby("lang")["n"].sum().sort_index()
     languages = sizes.index.tolist()
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a mask holds 64")
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if t(0).nbytes * 8 >= len(languages))
-    masks = np.zeros(1 << SLOT_BITS, kind)
-    for i, lang in enumerate(languages):
-        for s in LanguageFilters.slots(members.loc[members["lang"] == lang, "gram"].to_numpy()):
-            masks[s] |= kind(1 << i)
+    masks = []
+    for start in range(0, len(languages), MASK_BITS):
+        own = languages[start : start + MASK_BITS]
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if t(0).nbytes * 8 >= len(own))
+        masks.append(np.zeros(1 << SLOT_BITS, kind))
+        for i, lang in enumerate(own):
+            for s in LanguageFilters.slots(members.loc[members["lang"] == lang, "gram"].to_numpy()):
+                masks[-1][s] |= kind(1 << i)
     return LanguageFilters(languages, masks, sizes.idxmax() if languages else UNKNOWN)
 
 

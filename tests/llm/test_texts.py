@@ -76,12 +76,32 @@ def test_packing_is_gapless_and_tight(spark, odd_docs, tokenizer_dir):
 def test_fingerprints_recover_the_changed_paragraphs():
     old = "\n".join(f"paragraph {i}" for i in range(400))
     new = old.replace("paragraph 7\n", "changed\n") + "\nadded"
-    a, b = fingerprints.fingerprint(old), fingerprints.fingerprint(new)
+    x, y = fingerprints.Version(old), fingerprints.Version(new)
+    a, b = x.fingerprint(), y.fingerprint()
+    assert len(a) == len(b) == len(fingerprints.Version("").fingerprint()) < 300  # whatever the length of the text
     gone, come = fingerprints.difference(a, b)
     assert set(gone) == set(fingerprints.paragraph_digests("paragraph 7"))
     assert set(come) == set(fingerprints.paragraph_digests("changed\nadded"))
-    other = fingerprints.fingerprint("\n".join(f"else {i}" for i in range(3000)))
-    assert fingerprints.likeness(a, other) == 0 and fingerprints.likeness(a, a) == 1 and fingerprints.likeness(a, b) > 0.99
+    assert fingerprints.likeness(a, a) == 1 and fingerprints.likeness(a, b) == x.likeness(y) > 0.99
+    other = fingerprints.Version("\n".join(f"else {i}" for i in range(3000)))
+    assert fingerprints.likeness(a, other.fingerprint()) is None  # too different for small fingerprints
+    assert x.likeness(other) == 0 == fingerprints.likeness(x.fingerprint(4096), other.fingerprint(4096))
+
+
+def test_likeness_equals_brute_force(spark):
+    rnd = random.Random(6)
+    texts = ["\n".join(rnd.choices("abcdefgh", k=rnd.randint(0, 40))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r for r in fingerprints.compare_versions(docs).collect()}
+
+    def shared(a, b):
+        a, b = Counter(a.split("\n")), Counter(b.split("\n"))
+        return 2 * (a & b).total() / (a.total() + b.total())
+
+    for i, text in enumerate(texts):
+        following = texts[(i + 1) % len(texts)]
+        assert abs(got[i]["near_next"] - shared(text, following)) < 1e-9
+        assert abs(got[i]["near_edited"] - shared(text, fingerprints.edited_text(text, following))) < 1e-9
 
 
 def test_repeated_passage_stays_only_where_it_came_first(spark, odd_docs):
@@ -120,6 +140,15 @@ def test_languages_on_held_out_texts(spark):
     assert found.where("lang = lang_pred AND score BETWEEN 0 AND 1").count() == 60
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    """Made-up languages with 26 * 3 pairs of letters for their words."""
+    rows = [(f"{a}{b}", f"{a}{b}{a} {b}{a}{b} {a}{a}{b} " * 5) for a in "abcdefghijklmnopqrstuvwxyz" for b in "äöü"]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    filters = languages.fit_filters(df)
+    assert len(filters.languages) == 78 and len(filters.masks) == 2
+    assert languages.identify(df, filters).where("lang = lang_pred").count() == 78
+
+
 def test_urls_follow_the_longest_rule_then_the_model(spark):
     rows = [(1, "http://a.Example.org/en/12?x"), (2, "http://example.org/fr/"), (3, None), (4, "no address"), (5, "https://x.com/de/1"),
             (6, "http://casino-win.example.net/en/5"), (7, "http://museum.example.net/en/5"), (8, "http://notexample.org/es/1")]
