@@ -22,6 +22,7 @@ from ratecraft.operators.components import star_forest
 from ratecraft.sources.tables import materialize, read_table
 
 SCALE = 1024  # integer steps per unit length; sums of squares stay exact in single precision
+TILE = 1 << 16  # vectors of a chunk: a task holds two chunks, and a vector is sent once for every chunk of its cell
 SAMPLE = 20_000  # vectors that the rotation is fitted on; links don't depend on it
 
 
@@ -91,7 +92,7 @@ def _compare(group: pa.Table, key: tuple, width: int, cuts: list[int], limits: l
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.9,
-                 blocks: int = 4, tile: int = 16_384) -> DataFrame:
+                 blocks: int = 4, tile: int = TILE) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row: links are pairs with cosine >= ``min_cosine``.
 
     Vectors that are null, empty, zero or hold null or non-finite components link with nothing. Equal vectors are

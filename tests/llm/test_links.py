@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ratecraft.llm.arrays import merge_roots, pieces, split_words
 from ratecraft.llm.text_links import link_documents
@@ -61,3 +62,11 @@ def test_words_of_a_batch_cut_into_pieces():
         found += [[words[c] for c in codes[a:b]] for a, b in zip(offsets, offsets[1:], strict=False)]
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     assert found == [(t or "").translate(lower).split() for t in texts]
+
+
+def test_a_cell_of_fifty_thousand_vectors_is_sent_once(spark):
+    from ratecraft.llm.tiles import deal_tiles
+    from ratecraft.llm.vector_links import TILE
+
+    members = spark.range(50_000).selectExpr("id", "0 AS cell", "50000L AS size")
+    assert deal_tiles(members, ["cell"], F.col("id"), "size", TILE).count() == 50_000
