@@ -56,6 +56,25 @@ def test_training_ends_when_held_out_rows_gain_nothing(rows):
     assert model.held_loss[-1] == min(model.held_loss)
 
 
+def test_models_fitted_together_share_jobs_and_equal_those_fitted_alone(spark, rows):
+    blocks = bo.training_rows(rows, "key", FEATURES, 32)
+    fits = [(bo.BoostParams(rounds=6, max_depth=d, learning_rate=0.2), (f,)) for d in (2, 3) for f in (0, 1, 2)]
+    spark.sparkContext.setJobGroup("together", "")
+    together = bo.train_together(blocks, fits)
+    spark.sparkContext.setJobGroup("other", "")
+    assert [m.trees for m in together] == [bo.train(blocks, *fit).trees for fit in fits]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("together")) < 2 * 6 * 3
+
+
+def test_one_hot_features_share_a_column(spark):
+    data = [(f"k{i}", [float(i % 40 == j) for j in range(40)] + [float(i % 7)], float(i % 40 == 3), 1.0, i % 5) for i in range(2000)]
+    rows = spark.createDataFrame(data, "key string, v array<double>, y double, w double, fold int")
+    blocks = bo.training_rows(rows, "key", [f"f{j}" for j in range(41)], 32)
+    assert {b for b in blocks.blocks.map(lambda b: len(b.columns)).collect()} == {2}
+    model = bo.train(blocks, bo.BoostParams(rounds=2, max_depth=2, reg_alpha=0.0))
+    assert model.trees[0]["feature"][0] == 3
+
+
 def test_saved_model_scores_the_same(rows):
     model = fit(rows, rounds=5)
     again = bo.BoostModel.from_json(model.to_json())
