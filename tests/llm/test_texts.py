@@ -194,6 +194,32 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert scored.where("score > base_score AND n_tokens = 41 AND n_known = 41").count() == 30
 
 
+def test_model_knows_which_word_of_a_class_follows_another(spark):
+    # Made-up texts. All animals end alike, so they are one class, and each is as frequent as the others.
+    rnd = random.Random(5)
+    pairs = [("one", "redcat"), ("two", "bigcat"), ("six", "tomcat")]
+    rows = [(i, " ".join(w for _ in range(20) for w in rnd.choice(pairs)), True) for i in range(120)]
+    fitting, swapped = " ".join(f"{a} {b}" for a, b in pairs * 7), " ".join(f"{a} {pairs[i % 3 - 1][1]}" for i, (a, _) in enumerate(pairs * 7))
+    rows += [(1000, fitting, False), (1001, swapped, False)]
+    got = {r["doc_id"]: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id int, text string, train boolean")).collect()}
+    assert abs(got[1000]["base_score"] - got[1001]["base_score"]) < 1e-6
+    assert got[1000]["score"] > got[1001]["score"] + 21
+
+
+def test_word_probabilities_of_a_class_add_up_to_one():
+    rnd = np.random.default_rng(1)
+    keys, counts = rnd.integers(-(2**63), 2**63, 500), np.sort(rnd.integers(1, 1000, 500))[::-1]
+    words = language_model.FrequentWords.number(keys, counts, np.zeros(500, np.int64))
+    found, _, slots = words.find(keys.view(np.uint64))
+    assert (found == counts).all() and (slots[:language_model.OWN_SLOTS] == np.arange(language_model.OWN_SLOTS)).all()
+    prior = np.zeros((language_model.CLASSES, language_model.SLOTS))
+    np.add.at(prior[0], slots, counts + 0.5)
+    weights = rnd.normal(size=(language_model.WORD_WEIGHTS, language_model.SLOTS))
+    history = np.array([5 * language_model.CODES + 7])
+    single = (counts + 0.5) * np.exp(weights[language_model.word_features(history)[0]].sum(axis=0)[slots])
+    assert np.isclose(single.sum(), language_model.word_masses(weights, history, prior).sum())
+
+
 def test_odd_and_empty_tables(spark, odd_docs, tokenizer_dir):
     spec_file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     for docs in (odd_docs, odd_docs.limit(0)):
