@@ -19,3 +19,11 @@ def test_column_classes_read_only_text_columns_as_text(spark, monkeypatch):
     monkeypatch.setattr(pr, "long_values", lambda *args: read.append(args[1]) or long_values(*args))
     found = {r["column"]: (r["non_null"], r["n_distinct"]) for r in pr.classify_columns(made_up_rows(spark)).collect()}
     assert found == {"part": (5, 2), "i": (4, 2), "d": (3, 2), "s": (4, 2), "l": (4, 3)} and read == [["part", "s"]]
+
+
+def test_quality_by_part_reads_only_text_columns_as_text(spark, monkeypatch):
+    read, long_values = [], pr.long_values
+    monkeypatch.setattr(pr, "long_values", lambda *args: read.append(args[1]) or long_values(*args))
+    found = {(r["part"], r["column"]): r["unique_values"] for r in pr.quality_report(made_up_rows(spark), by="part").collect()}
+    assert found == {("a", "i"): 1, ("a", "d"): 2, ("a", "s"): 2, ("a", "l"): 1, ("b", "i"): 2, ("b", "d"): 2, ("b", "s"): 2, ("b", "l"): 3}
+    assert read == [["s"]]
